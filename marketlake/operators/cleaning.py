@@ -61,8 +61,8 @@ def any_unparseable() -> Column:
     return F.greatest(*[field_unparseable(c) for c in PARSED_FIELDS])
 
 
-def typed_bars(trimmed: DataFrame) -> DataFrame:
-    """Typed projection of trimmed rows: timestamp date, double values.
+def typed_bars(trimmed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed projection of trimmed rows: timestamp date, double values, plus the ``keep`` columns.
 
     Missing-value tokens and unparseable text become NULL; a missing volume becomes 0.
     """
@@ -76,6 +76,7 @@ def typed_bars(trimmed: DataFrame) -> DataFrame:
         F.when(is_missing_trimmed(F.col("volume")), F.lit(0.0))
         .otherwise(parse_decimal_trimmed(F.col("volume")))
         .alias("volume"),
+        *keep,
     )
     return computed_once(typed)
 

@@ -37,7 +37,7 @@ def _bad(col: str) -> str:
 _TRIMMED = (
     "SELECT source_file, line_no, received_at, upper(" + _trim("ticker") + ") AS ticker, "
     + ", ".join(f"{_trim(c)} AS {c}" for c in _FIELDS)
-    + " FROM price_feed"
+    + " FROM {feed}"
 )
 _STATUS = (
     "SELECT *, " + _missing("close") + " AS no_close, ("
@@ -45,12 +45,16 @@ _STATUS = (
     + "list_filter([" + ", ".join(f"CASE WHEN {_bad(c)} THEN '{c}' END" for c in _FIELDS)
     + "], lambda x: x IS NOT NULL) AS bad_columns FROM trimmed"
 )
-_CLEAN = (
+_TYPED = (
     "SELECT source_file, line_no, received_at, ticker, "
     + f"{_parsed('date')} AS date, "
     + ", ".join(f"{_parsed(c)} AS {c}" for c in ["open", "high", "low", "close"])
-    + f", CASE WHEN {_missing('volume')} THEN 0.0 ELSE {_parsed('volume')} END AS volume"
-    + " FROM status WHERE NOT no_close AND NOT any_bad"
+    + f", CASE WHEN {_missing('volume')} THEN 0.0 ELSE {_parsed('volume')} END AS volume, no_close, any_bad"
+    + " FROM status"
+)
+_CLEAN = (
+    "SELECT source_file, line_no, received_at, ticker, date, open, high, low, close, volume "
+    "FROM typed WHERE NOT no_close AND NOT any_bad"
 )
 _VALID_RULE = (
     "coalesce(high >= low AND high >= open AND high >= close AND low <= open AND low <= close "
@@ -58,7 +62,18 @@ _VALID_RULE = (
 )
 _VALID = f"SELECT * FROM clean WHERE {_VALID_RULE}"
 
-CLEANING_CTES = f"trimmed AS ({_TRIMMED}), status AS ({_STATUS}), clean AS ({_CLEAN}), valid AS ({_VALID})"
+VALID_RULE = _VALID_RULE
+
+
+def cleaning_ctes(feed: str = "price_feed") -> str:
+    """CTEs trimmed, status, typed, clean and valid over ``feed`` (a table name or subquery)."""
+    return (
+        f"trimmed AS ({_TRIMMED.replace('{feed}', feed)}), status AS ({_STATUS}), typed AS ({_TYPED}), "
+        f"clean AS ({_CLEAN}), valid AS ({_VALID})"
+    )
+
+
+CLEANING_CTES = cleaning_ctes()
 
 _SERIES = "PARTITION BY ticker ORDER BY date ASC NULLS LAST, received_at, source_file, line_no"
 _RETURNS = (

@@ -71,8 +71,20 @@ def assert_same_rows(df, tables_dir: str, sql: str) -> None:
     expected_frame = duckdb_frame(tables_dir, sql)
     columns = list(df.columns)
     assert list(expected_frame.columns) == columns, (list(expected_frame.columns), columns)
-    got = spark_rows(df, columns)
-    expected = rows_of(expected_frame, columns)
+    date_positions = [i for i, f in enumerate(df.schema.fields) if f.dataType.typeName() == "date"]
+
+    def dates_as_days(rows):
+        fixed = []
+        for r in rows:
+            r = list(r)
+            for i in date_positions:
+                if isinstance(r[i], str):
+                    r[i] = r[i][:10]
+            fixed.append(tuple(r))
+        return sorted(fixed, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+    got = dates_as_days(spark_rows(df, columns))
+    expected = dates_as_days(rows_of(expected_frame, columns))
     assert len(got) == len(expected), (len(got), len(expected))
     mismatches = [(g, e) for g, e in zip(got, expected) if g != e]
     assert not mismatches, mismatches[:5]

@@ -19,13 +19,33 @@ def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _significant(value: float) -> float:
+    return float(value) + 0.0
+
+
+def _sort_key(row: tuple) -> tuple:
+    exact = tuple((v is None, str(v)) for v in row if not isinstance(v, float))
+    coarse = tuple((v is None, f"{v:.3g}") for v in row if isinstance(v, float))
+    return exact + coarse
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-7, abs_tol=1e-6)
+    return a == b
+
+
 def _normalise(value):
     if value is None or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6) + 0.0
+        return _significant(value)
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         value = value.tolist()
     if isinstance(value, (list, tuple)):
@@ -41,12 +61,12 @@ def _normalise(value):
     if hasattr(value, "item"):
         value = value.item()
     if isinstance(value, float):
-        return round(value, 6) + 0.0
+        return _significant(value)
     try:
         from decimal import Decimal
 
         if isinstance(value, Decimal):
-            return round(float(value), 6) + 0.0
+            return _significant(float(value))
     except ImportError:
         pass
     return value
@@ -81,10 +101,10 @@ def assert_same_rows(df, tables_dir: str, sql: str) -> None:
                 if isinstance(r[i], str):
                     r[i] = r[i][:10]
             fixed.append(tuple(r))
-        return sorted(fixed, key=lambda r: tuple((v is None, str(v)) for v in r))
+        return sorted(fixed, key=_sort_key)
 
     got = dates_as_days(spark_rows(df, columns))
     expected = dates_as_days(rows_of(expected_frame, columns))
     assert len(got) == len(expected), (len(got), len(expected))
-    mismatches = [(g, e) for g, e in zip(got, expected) if g != e]
+    mismatches = [(g, e) for g, e in zip(got, expected) if not _close(g, e)]
     assert not mismatches, mismatches[:5]

@@ -40,7 +40,7 @@ def _close(a, b) -> bool:
 
 
 def _normalise(value):
-    if value is None or value is pd.NaT:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, float):
         if math.isnan(value):

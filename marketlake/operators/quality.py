@@ -46,23 +46,30 @@ def source_quality_report(classified: DataFrame) -> DataFrame:
     )
 
 
-def run_counts(classified: DataFrame) -> DataFrame:
-    """One row of counts for a load over the classified rows (all but the outlier count)."""
-    unmapped_valid = F.col("_valid") & ~F.col("_no_close") & ~F.col("_bad") & F.col("_matches").isNull()
-    return classified.agg(
+def row_counts() -> list:
+    """Counts over classified rows that need no distinct values, usable with ``DataFrame.observe``."""
+    return [
         F.count(F.lit(1)).alias("extracted"),
         F.count_if(~F.col("_no_close") & ~F.col("_bad")).alias("after_cleaning"),
         F.count_if(F.col("bucket") == "quarantined").alias("quarantined"),
         F.count_if(F.col("bucket") == "invalid").alias("invalid"),
-        (
-            F.countDistinct(F.when(unmapped_valid, F.col("ticker")))
-            + F.max(F.when(unmapped_valid & F.col("ticker").isNull(), 1).otherwise(0))
-        ).cast("long").alias("unmapped_tickers"),
         F.coalesce(
             F.sum(F.when(F.col("bucket").isin("undated", "loadable") & F.col("date").isNotNull(),
                          F.col("_matches"))),
             F.lit(0),
         ).cast("long").alias("upserted"),
+    ]
+
+
+def run_counts(classified: DataFrame) -> DataFrame:
+    """One row of counts for a load over the classified rows (all but the outlier count)."""
+    unmapped_valid = F.col("_valid") & ~F.col("_no_close") & ~F.col("_bad") & F.col("_matches").isNull()
+    return classified.agg(
+        *row_counts(),
+        (
+            F.countDistinct(F.when(unmapped_valid, F.col("ticker")))
+            + F.max(F.when(unmapped_valid & F.col("ticker").isNull(), 1).otherwise(0))
+        ).cast("long").alias("unmapped_tickers"),
     )
 
 

@@ -4,11 +4,11 @@ A plain ``Window.partitionBy("ticker")`` sends a ticker's whole history to one t
 benchmark ticker alone is a tenth of all landed rows, and any ticker may grow to a third, so the
 series are cut into fixed-size chunks instead:
 
-1. Rows are grouped into buckets of (ticker, bar date, arrival day). The bucket order matches the
+1. Rows are grouped into buckets of (ticker, bar date, arrival day) and ranked inside them. The bucket order matches the
    series order (date, NULL dates last, then arrival time), and a bucket holds one day's
    deliveries of one ticker, so it stays small however big the ticker is.
-2. A count per bucket gives a small table (bounded by tickers x calendar days). A running sum over
-   it yields each bucket's first position in its series.
+2. A count per bucket, read off the same ranked rows, gives a small table (bounded by tickers x
+   calendar days). A running sum over it yields each bucket's first position in its series.
 3. Each row's exact position is its bucket offset plus its rank inside the bucket.
 4. Rows are assigned to chunks of ``chunk_rows`` positions. A row is also copied, as look-back
    context, into the following chunks that need it (at most ``lookback`` rows back), so a
@@ -68,25 +68,30 @@ def over_bar_series(
         utc_date(F.col("received_at")).alias("_rday"),
     )
 
-    counts = keyed.groupBy(*_BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
+    # Rank rows inside their bucket first; the bucket counts are then read off the same shuffled
+    # rows, so Spark reuses that exchange and the input is scanned and parsed once.
+    within = Window.partitionBy(*_BUCKET).orderBy("received_at", "source_file", "line_no")
+    ranked = keyed.withColumn("_rn", F.row_number().over(within) - 1)
+    counts = ranked.groupBy(*_BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.partitionBy(*_SERIES).orderBy("_d_null", "_d", "_rday")
     offsets = counts.withColumn(
         "_off",
         F.coalesce(F.sum("_cnt").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
     if from_date is not None:
-        recent = (~F.col("_d_null")) & (F.col("_d") >= F.lit(_dt.datetime.combine(from_date, _dt.time())).cast("timestamp_ntz"))
+        start = F.lit(_dt.datetime.combine(from_date, _dt.time())).cast("timestamp_ntz")
+        recent = (~F.col("_d_null")) & (F.col("_d") >= start)
         offsets = offsets.withColumn(
             "_from", F.min(F.when(recent, F.col("_off"))).over(Window.partitionBy(*_SERIES))
         ).filter(F.col("_off") + F.col("_cnt") > F.col("_from") - lookback)
     else:
         offsets = offsets.withColumn("_from", F.lit(0).cast("long"))
 
-    within = Window.partitionBy(*_BUCKET).orderBy("received_at", "source_file", "line_no")
     positioned = (
-        keyed.join(offsets, _BUCKET)
-        .withColumn("_pos", F.col("_off") + F.row_number().over(within) - 1)
+        ranked.join(offsets, _BUCKET)
+        .withColumn("_pos", F.col("_off") + F.col("_rn"))
         .filter(F.col("_pos") >= F.col("_from") - lookback)
+        .drop("_rn")
     )
     home = F.floor(F.col("_pos") / chunk_rows)
     chunked = positioned.withColumn("_home", home).withColumn(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning, mapping, quality, returns, store, validation
@@ -20,40 +20,52 @@ UPSERT_CUTOFF = _dt.datetime(2025, 1, 1, tzinfo=UTC)
 AS_OF_INSTANT = _dt.datetime(2024, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)
 
 
+SUMMARY_COLUMNS = ["extracted", "after_cleaning", "quarantined", "invalid", "outliers_flagged",
+                   "unmapped_tickers", "upserted", "source_failures"]
+
+
 def run_price_load(spark: SparkSession, feed: DataFrame, assets: DataFrame, store_path: str,
                    report_dir: str, source_failures: int = 0) -> DataFrame:
     """The daily batch load: clean, validate, flag outliers, map tickers and write the store.
 
     Writes, under ``report_dir``: ``rejects`` (quarantined, invalid and unmapped rows, partitioned
     by bucket), ``unmapped_tickers`` and ``run_summary`` (appended; written also when the load
-    fails, with status 'failed'). The store at ``store_path`` is replaced by the deduplicated
-    load of ``feed`` (last arrival per asset and day wins), so a rerun leaves it unchanged.
-    Returns the stored table.
+    fails, with status 'failed' and the counts known by then). The store at ``store_path`` is
+    replaced by the deduplicated load of ``feed`` (last arrival per asset and day wins), so a
+    rerun leaves it unchanged. Returns the stored table.
+
+    The row counts are observed while the rejects are written, so the feed is scanned three
+    times in all: rejects (with counts), store, and the outlier pass the summary reports.
     """
+    counts: dict = {}
     status = "failed"
-    classified = quality.classify_rows(feed, assets)
     try:
+        observation = Observation("price_load")
+        classified = quality.classify_rows(feed, assets).observe(observation, *quality.row_counts())
         rejects = classified.filter(F.col("bucket").isin("quarantined", "invalid", "unmapped")).select(
             "source_file", "line_no", "received_at", "ticker", "date", "bucket"
         )
         rejects.write.mode("overwrite").partitionBy("bucket").parquet(f"{report_dir}/rejects")
-        (
+        counts.update(observation.get)
+        unmapped = (
             spark.read.parquet(f"{report_dir}/rejects")
             .filter(F.col("bucket") == "unmapped")
             .select("ticker")
             .distinct()
-            .write.mode("overwrite")
-            .parquet(f"{report_dir}/unmapped_tickers")
         )
+        unmapped.write.mode("overwrite").parquet(f"{report_dir}/unmapped_tickers")
+        counts["unmapped_tickers"] = spark.read.parquet(f"{report_dir}/unmapped_tickers").count()
         store.write_store(store.price_batch_ingest(feed, assets), store_path)
+        outliers = returns.price_outliers(validation.validate_ohlcv(cleaning.clean_prices(feed)))
+        counts["outliers_flagged"] = outliers.filter("is_outlier").count()
         status = "succeeded"
     finally:
         try:
-            outliers = returns.price_outliers(validation.validate_ohlcv(cleaning.clean_prices(feed)))
-            summary = quality.run_summary(classified, outliers, source_failures).withColumns(
-                {"status": F.lit(status), "finished_at": F.current_timestamp()}
-            )
-            summary.write.mode("append").parquet(f"{report_dir}/run_summary")
+            row = [counts.get(c) for c in SUMMARY_COLUMNS[:-1]] + [source_failures]
+            summary = spark.createDataFrame([row], ", ".join(f"{c} long" for c in SUMMARY_COLUMNS))
+            summary.withColumns({"status": F.lit(status), "finished_at": F.current_timestamp()}).write.mode(
+                "append"
+            ).parquet(f"{report_dir}/run_summary")
         except Exception:
             log.exception("could not write the run summary")
     return store.stored_prices(store.read_store(spark, store_path))

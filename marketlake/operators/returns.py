@@ -48,21 +48,25 @@ def price_outliers(
     min_returns: int = OUTLIER_MIN_RETURNS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     from_date: _dt.date | None = None,
+    keep_undated: bool = False,
 ) -> DataFrame:
     """Adds daily_return and is_outlier: |return - mean| / sample sd > threshold over the row and
     the ``frame_rows - 1`` rows before it, given at least ``min_returns`` non-NULL returns.
 
     is_outlier is never NULL. The row is part of its own frame. With ``from_date`` only bars dated
-    on or after it are returned, computed over their full history.
+    on or after it (plus undated bars with ``keep_undated``) are returned, computed over their
+    full history.
     """
 
     def compute(rows: DataFrame) -> DataFrame:
         w = series_window()
         return _add_outlier_flag(_add_return(rows, w), w, threshold, frame_rows, min_returns)
 
-    out = over_bar_series(valid, compute, lookback=frame_rows, chunk_rows=chunk_rows, from_date=from_date)
+    out = over_bar_series(valid, compute, lookback=frame_rows, chunk_rows=chunk_rows, from_date=from_date,
+                          keep_undated=keep_undated)
     if from_date is not None:
-        out = out.filter(F.col("date") >= F.lit(_dt.datetime.combine(from_date, _dt.time())).cast("timestamp_ntz"))
+        recent = F.col("date") >= F.lit(_dt.datetime.combine(from_date, _dt.time())).cast("timestamp_ntz")
+        out = out.filter(recent | F.col("date").isNull()) if keep_undated else out.filter(recent)
     return out
 
 

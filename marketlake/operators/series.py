@@ -48,14 +48,16 @@ def over_bar_series(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     from_date: _dt.date | None = None,
     series_col: str = "ticker",
+    keep_undated: bool = False,
 ) -> DataFrame:
     """Apply row-ordered window functions per bar series, chunked for balance.
 
     A series is all rows with the same ``series_col`` value (NULL forms one series), ordered by
     date (NULL dates last), received_at, source_file, line_no. ``compute`` receives the chunked
     rows and must add its columns using ``series_window()``, looking back at most ``lookback``
-    rows. With ``from_date``, only rows dated on or after it are returned, and only those rows
-    and their look-back context are windowed.
+    rows. With ``from_date``, only rows dated on or after it (and, with ``keep_undated``, rows
+    without a date, which sort last) are returned, and only those rows and their look-back
+    context are windowed.
     """
     if chunk_rows < 1 or lookback < 0:
         raise ValueError("chunk_rows must be positive and lookback non-negative")
@@ -68,28 +70,38 @@ def over_bar_series(
         utc_date(F.col("received_at")).alias("_rday"),
     )
 
-    # Rank rows inside their bucket first; the bucket counts are then read off the same shuffled
-    # rows, so Spark reuses that exchange and the input is scanned and parsed once.
     within = Window.partitionBy(*_BUCKET).orderBy("received_at", "source_file", "line_no")
-    ranked = keyed.withColumn("_rn", F.row_number().over(within) - 1)
-    counts = ranked.groupBy(*_BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.partitionBy(*_SERIES).orderBy("_d_null", "_d", "_rday")
-    offsets = counts.withColumn(
-        "_off",
-        F.coalesce(F.sum("_cnt").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    if from_date is not None:
+
+    def with_offsets(counts: DataFrame) -> DataFrame:
+        return counts.withColumn(
+            "_off",
+            F.coalesce(F.sum("_cnt").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+
+    if from_date is None:
+        # Rank rows inside their bucket first; the bucket counts are then read off the same
+        # shuffled rows, so Spark reuses that exchange and the input is scanned and parsed once.
+        ranked = keyed.withColumn("_rn", F.row_number().over(within) - 1)
+        offsets = with_offsets(ranked.groupBy(*_BUCKET).agg(F.count(F.lit(1)).alias("_cnt")))
+        offsets = offsets.withColumn("_from", F.lit(0).cast("long"))
+        positioned = ranked.join(offsets, _BUCKET)
+    else:
+        # Only recent rows and their look-back are windowed: count all buckets with a cheap
+        # aggregate, keep the buckets that reach the recent part, and rank rows in those alone.
         start = F.lit(_dt.datetime.combine(from_date, _dt.time())).cast("timestamp_ntz")
-        recent = (~F.col("_d_null")) & (F.col("_d") >= start)
+        recent = F.col("_d") >= start
+        if keep_undated:
+            recent = recent | F.col("_d_null")
+        else:
+            recent = recent & ~F.col("_d_null")
+        offsets = with_offsets(keyed.groupBy(*_BUCKET).agg(F.count(F.lit(1)).alias("_cnt")))
         offsets = offsets.withColumn(
             "_from", F.min(F.when(recent, F.col("_off"))).over(Window.partitionBy(*_SERIES))
         ).filter(F.col("_off") + F.col("_cnt") > F.col("_from") - lookback)
-    else:
-        offsets = offsets.withColumn("_from", F.lit(0).cast("long"))
-
+        positioned = keyed.join(offsets, _BUCKET).withColumn("_rn", F.row_number().over(within) - 1)
     positioned = (
-        ranked.join(offsets, _BUCKET)
-        .withColumn("_pos", F.col("_off") + F.col("_rn"))
+        positioned.withColumn("_pos", F.col("_off") + F.col("_rn"))
         .filter(F.col("_pos") >= F.col("_from") - lookback)
         .drop("_rn")
     )

@@ -3,13 +3,17 @@
 A bar's flag depends on the 20 rows before it in its ticker series, and a late bar takes its place
 by date, changing the flags of rows after it. The job therefore keeps every validated bar received
 so far (the history, partitioned by a hash bucket of the ticker and by micro-batch) and, for each
-micro-batch, recomputes the flags of the ticker buckets the batch touched over their full history,
-replacing those buckets' alerts. Buckets the batch did not touch keep their alerts. Replaying a
-batch rewrites the same history partition and the same alerts, so restarts are safe.
+micro-batch, recomputes the flags of the ticker buckets the batch touched, from the batch's
+earliest bar date on (using the 20 rows before that date as context; undated bars sort last and
+are always recomputed). Older alerts of those buckets, and all alerts of untouched buckets, stay
+as they are. Replaying a batch rewrites the same history partition and the same alerts, so
+restarts are safe.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,17 +40,33 @@ def refresh_alerts(spark: SparkSession, batch: DataFrame, batch_id: int, state_d
             valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("series_bucket", "batch_id").parquet(f"{state_dir}/history")
         )
-        touched = sorted(r[0] for r in valid.select("series_bucket").distinct().collect())
+        summary = valid.groupBy("series_bucket").agg(F.min("date").alias("first_date")).collect()
     finally:
         valid.unpersist()
-    if not touched:
+    if not summary:
         return
+    touched = sorted(r["series_bucket"] for r in summary)
+    dated = [r["first_date"] for r in summary if r["first_date"] is not None]
     history = (
         spark.read.parquet(f"{state_dir}/history")
         .filter(F.col("series_bucket").isin(touched))
-        .drop("batch_id")
+        .drop("batch_id", "series_bucket")
     )
-    flagged = returns.abnormal_price_moves(returns.price_outliers(history.drop("series_bucket")))
+    if dated:
+        since = min(dated).date()
+        recomputed = returns.price_outliers(history, from_date=since, keep_undated=True)
+        earlier = (
+            standing_alerts(spark, state_dir, with_bucket=True)
+            .filter(F.col("series_bucket").isin(touched))
+            .filter(F.col("date") < F.lit(_dt.datetime.combine(since, _dt.time())).cast("timestamp_ntz"))
+            .drop("series_bucket")
+            if _has_alerts(spark, state_dir) else None
+        )
+    else:
+        recomputed, earlier = returns.price_outliers(history), None
+    flagged = returns.abnormal_price_moves(recomputed)
+    if earlier is not None:
+        flagged = flagged.unionByName(earlier)
     alerts = flagged.withColumn("series_bucket", _bucket(buckets)).withColumn("standing", F.lit(True))
     # One placeholder per touched bucket makes the overwrite replace buckets whose alerts all lapsed.
     schema = T.StructType([T.StructField("series_bucket", T.IntegerType())])
@@ -74,6 +94,12 @@ def start_outlier_alerts(spark: SparkSession, landing_dir: str, state_dir: str,
     return writer.start()
 
 
-def standing_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
+def _has_alerts(spark: SparkSession, state_dir: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state_dir}/alerts")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def standing_alerts(spark: SparkSession, state_dir: str, with_bucket: bool = False) -> DataFrame:
     """The alerts that currently hold."""
-    return spark.read.parquet(f"{state_dir}/alerts").filter("standing").select(*ALERT_COLUMNS)
+    alerts = spark.read.parquet(f"{state_dir}/alerts").filter("standing")
+    return alerts.select(*ALERT_COLUMNS, *(["series_bucket"] if with_bucket else []))

@@ -93,11 +93,15 @@ def with_month(store: DataFrame) -> DataFrame:
 
 
 def write_store(store: DataFrame, path: str, months_only: bool = False) -> None:
-    """Write stored rows partitioned by month; with ``months_only`` replace just the months present."""
+    """Write stored rows partitioned by month; with ``months_only`` replace just the months present.
+
+    Rows are range-partitioned on (price_month, asset_id), so write tasks stay balanced however
+    many assets a month holds, and each file is sorted by (asset_id, price_date).
+    """
     out = with_month(store).select(*schemas.PRICE_STORE.fieldNames())
     writer = (
-        out.repartition("price_month")
-        .sortWithinPartitions(*KEY)
+        out.repartitionByRange("price_month", "asset_id")
+        .sortWithinPartitions("price_month", *KEY)
         .write.mode("overwrite")
         .partitionBy("price_month")
     )

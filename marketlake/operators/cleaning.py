@@ -42,6 +42,11 @@ def trimmed_fields(feed: DataFrame) -> DataFrame:
     )
 
 
+def close_missing_raw(field: str = "close") -> Column:
+    """The untrimmed close is NULL or, trimmed, a missing-value token. Never NULL."""
+    return is_missing_trimmed(strip_whitespace(F.col(field)))
+
+
 def close_missing(field: str = "close") -> Column:
     """The (trimmed) close is NULL or a missing-value token. Never NULL."""
     return is_missing_trimmed(F.col(field))

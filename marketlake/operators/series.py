@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import utc_date
 
-DEFAULT_CHUNK_ROWS = 1_000_000
+DEFAULT_CHUNK_ROWS = 20_000
 
 _BUCKET = ["_k_null", "_k", "_d_null", "_d", "_rday"]
 _SERIES = ["_k_null", "_k"]

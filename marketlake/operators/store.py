@@ -19,18 +19,6 @@ KEY = ["asset_id", "price_date"]
 _VALUES = ["open", "high", "low", "close", "volume"]
 
 
-def last_by(rows: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
-    """One row per key: the values of the row that is greatest in ``order``.
-
-    A max over a struct led by the ordering columns; Spark aggregates it partially before the
-    shuffle, so a key delivered many times (a hot ticker-day) costs one row per map task.
-    """
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])
-    return rows.groupBy(*keys).agg(F.max(packed).alias("_last")).select(
-        *keys, *[F.col(f"_last.{c}").alias(c) for c in values]
-    )
-
-
 def mapped_bars(feed: DataFrame, assets: DataFrame) -> DataFrame:
     """Validated bars with their asset id (the rows a load sends to the store)."""
     valid = validation.validate_ohlcv(cleaning.clean_prices(feed))

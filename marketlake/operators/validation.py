@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake import schemas
 
 
 def is_valid_bar(open_: Column, high: Column, low: Column, close: Column, volume: Column) -> Column:
@@ -58,5 +57,3 @@ def invalid_bar_report(clean: DataFrame) -> DataFrame:
         "source_file", "line_no", "ticker", "date", broken_rules(*_bar_cols()).alias("reasons")
     )
 
-
-VALID_BAR_COLUMNS = schemas.CLEAN_BARS.fieldNames()

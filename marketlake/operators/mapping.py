@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -27,26 +27,27 @@ def unmapped_tickers(bars: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def _stored_values() -> list[Column]:
+    return [
+        F.col("asset_id").cast("long"),
+        F.to_date("date").alias("price_date"),
+        *[F.col(c).cast("decimal(18,6)").alias(c) for c in schemas.PRICE_COLUMNS],
+        F.round("volume").cast("long").alias("volume"),
+    ]
+
+
 def load_projection(mapped: DataFrame) -> DataFrame:
     """Mapped bars as stored rows: calendar date, decimal(18,6) prices, whole-number volume.
 
     Casting a double to a decimal rounds half away from zero, as does ``round``.
     """
-    return mapped.select(
-        F.col("asset_id").cast("long"),
-        F.to_date("date").alias("price_date"),
-        *[F.col(c).cast("decimal(18,6)").alias(c) for c in schemas.PRICE_COLUMNS],
-        F.round("volume").cast("long").alias("volume"),
-    )
+    return mapped.select(*_stored_values())
 
 
 def with_lineage(mapped: DataFrame) -> DataFrame:
     """``load_projection`` plus the landed row each stored value came from."""
     return mapped.select(
-        F.col("asset_id").cast("long"),
-        F.to_date("date").alias("price_date"),
-        *[F.col(c).cast("decimal(18,6)").alias(c) for c in schemas.PRICE_COLUMNS],
-        F.round("volume").cast("long").alias("volume"),
+        *_stored_values(),
         F.col("received_at").alias("src_received_at"),
         F.col("source_file").alias("src_file"),
         F.col("line_no").alias("src_line_no"),

@@ -24,8 +24,12 @@ SUMMARY_COLUMNS = ["extracted", "after_cleaning", "quarantined", "invalid", "out
                    "unmapped_tickers", "upserted", "source_failures"]
 
 
+class RejectedRowsError(ValueError):
+    """A strict load found quarantined, invalid or unmapped rows and did not write the store."""
+
+
 def run_price_load(spark: SparkSession, feed: DataFrame, assets: DataFrame, store_path: str,
-                   report_dir: str, source_failures: int = 0) -> DataFrame:
+                   report_dir: str, source_failures: int = 0, strict: bool = False) -> DataFrame:
     """The daily batch load: clean, validate, flag outliers, map tickers and write the store.
 
     Writes, under ``report_dir``: ``rejects`` (quarantined, invalid and unmapped rows, partitioned
@@ -34,6 +38,9 @@ def run_price_load(spark: SparkSession, feed: DataFrame, assets: DataFrame, stor
     replaced by the deduplicated load of ``feed`` (last arrival per asset and day wins), so a
     rerun leaves it unchanged. Returns the stored table.
 
+    With ``strict``, any quarantined, invalid or unmapped row stops the load before the store is
+    written (the reports and the failed summary are still written).
+
     The row counts are observed while the rejects are written, so the feed is scanned three
     times in all: rejects (with counts), store, and the outlier pass the summary reports.
     """
@@ -55,6 +62,10 @@ def run_price_load(spark: SparkSession, feed: DataFrame, assets: DataFrame, stor
         )
         unmapped.write.mode("overwrite").parquet(f"{report_dir}/unmapped_tickers")
         counts["unmapped_tickers"] = spark.read.parquet(f"{report_dir}/unmapped_tickers").count()
+        if strict:
+            rejected = spark.read.parquet(f"{report_dir}/rejects").count()
+            if rejected:
+                raise RejectedRowsError(f"{rejected} landed rows were rejected; see {report_dir}/rejects")
         store.write_store(store.price_batch_ingest(feed, assets), store_path)
         outliers = returns.price_outliers(validation.validate_ohlcv(cleaning.clean_prices(feed)))
         counts["outliers_flagged"] = outliers.filter("is_outlier").count()

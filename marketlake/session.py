@@ -39,20 +39,23 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session may fall back to a fresh
-    temporary folder; on a cluster the setting must name shared storage.
+    Read from ``spark.checkpoint.dir``. Only a local-mode session without the setting falls back
+    to a fresh temporary folder (made the context's checkpoint folder, so later calls reuse it);
+    on a cluster the setting must name shared storage.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running marketlake jobs")
-        configured = tempfile.mkdtemp(prefix="marketlake-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running marketlake jobs")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning, mapping, quality, returns, store, validation
 from marketlake.plans.prices import valid_bars
-from marketlake.session import new_work_dir
+from marketlake.session import new_work_dir, shared_dir
 from marketlake.sources import Tables
 
 log = logging.getLogger(__name__)
@@ -83,8 +83,14 @@ def run_price_load(spark: SparkSession, feed: DataFrame, assets: DataFrame, stor
 
 
 def stored_prices(tables: Tables) -> DataFrame:
-    """The store that loading the whole feed produces, computed lazily without writing it."""
-    return store.stored_prices(store.price_batch_ingest(tables.price_feed(), tables.assets()))
+    """The store that loading the whole feed produces, materialised once in the shared folder.
+
+    Analytics use the store in several branches of one plan (calendar, prices, returns); Spark
+    would otherwise recompute it from the landed feed in each branch. The checkpoint holds one
+    row per asset and day, far less than the feed, and cuts the lineage back to the raw files.
+    """
+    shared_dir(tables.spark)
+    return store.stored_prices(store.price_batch_ingest(tables.price_feed(), tables.assets())).checkpoint(eager=True)
 
 
 def resolve_asset_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -237,3 +237,28 @@ def test_compounding_and_ranking(spark):
     )
     ranks = {r["manager_id"]: r["rank"] for r in performance.manager_rank(quarterly).collect()}
     assert ranks == {1: 1, 2: 1, 3: 3, 4: None}
+
+
+def test_salted_join_equals_plain_join(spark):
+    from marketlake.operators.skew import salted_join
+
+    # Asset 1 is held by many portfolios, as a benchmark would be.
+    many = spark.createDataFrame([(p, 1 if p % 4 else 2, float(p)) for p in range(40)],
+                                 "portfolio_id long, asset_id long, quantity double")
+    other = spark.createDataFrame([(a, d) for a in (1, 2, 3) for d in range(5)], "asset_id long, day int")
+    plain = sorted(map(tuple, many.join(other, "asset_id").select("portfolio_id", "asset_id", "day").collect()))
+    salted = sorted(map(tuple, salted_join(many, other, "asset_id", ["portfolio_id"], rows_per_salt=3)
+                        .select("portfolio_id", "asset_id", "day").collect()))
+    assert salted == plain
+
+
+def test_recent_rows_path_equals_full_history(spark):
+    series = {t: [100.0 + ((i * 104729 + k) % 53) for i in range(70)] for k, t in enumerate(["A", "B"])}
+    bars = closes(spark, series)
+    since = dt.date(2024, 2, 15)
+    full = returns.price_outliers(bars, chunk_rows=7).filter(F.col("date") >= F.lit(dt.datetime(2024, 2, 15)))
+    recent = returns.price_outliers(bars, chunk_rows=7, from_date=since)
+    key = ["ticker", "date", "daily_return", "is_outlier"]
+    assert sorted(map(tuple, recent.select(*key).collect()), key=str) == sorted(
+        map(tuple, full.select(*key).collect()), key=str
+    )

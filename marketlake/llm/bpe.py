@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a published vocabulary file.
 
-A word is split into parts; an array holds the part boundaries and another the merge rank of each
-adjacent pair. The smallest rank is looked up by scanning the array, its boundary is deleted and
-the two neighbouring ranks are refreshed. Scanning beats any tree for the short arrays that words
+A word is split into parts; one array holds the parts and another the merge rank at each boundary
+between them. The smallest rank is looked up by scanning the array, its boundary is deleted and the
+two neighbouring ranks are refreshed. Scanning beats any tree for the short arrays that words
 give; a word of more than ``LONG_WORD`` bytes is merged with a heap instead, with the same result.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 LONG_WORD = 200
 CACHE_ENTRIES = 400_000
 NO_RANK = 1 << 60
+ID_BITS = 24
 
 
 def byte_alphabet() -> list[str]:
@@ -41,79 +43,76 @@ class BpeTokenizer:
 
     def __init__(self, definition: bytes):
         parsed = json.loads(definition)
-        model = parsed["model"]
-        self.ids = dict(model["vocab"])
-        pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"])
-        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
-        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.alphabet = byte_alphabet()
-        byte_of = {c: b for b, c in enumerate(self.alphabet)}
-        self.token_bytes = {i: bytes(byte_of[c] for c in t) for t, i in self.ids.items()}
-        self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
+        ids = parsed["model"]["vocab"]
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]]
+        # A pair of adjacent ids, packed into one integer, has the rank of its merge.
+        self.ranks = {ids[a] << ID_BITS | ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [ids[a + b] for a, b in pairs]
+        alphabet = byte_alphabet()
+        self.byte_ids = [ids[c] for c in alphabet]
+        byte_of = {c: b for b, c in enumerate(alphabet)}
+        special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        self.token_bytes = {i: bytes(byte_of[c] for c in t) for t, i in ids.items()}
+        self.token_bytes |= {i: t.encode() for t, i in special.items()}
+        self.special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
+        self.splitter = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.words = regex.compile(WORD_PATTERN)
         self.space_run = regex.compile(r" \s")
         self.chunks = regex.compile(r"\s*\S+|\s+")
-        self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.cache: dict[str, bytes] = {}
+        self.word_cache: dict[str, bytes] = {}
 
-    def merge(self, word: str) -> list[str]:
-        """The word's parts after all merges, lowest rank first and leftmost among equals."""
-        if len(word) > LONG_WORD:
-            return self._merge_long(word)
+    def merge(self, word: bytes) -> list[int]:
+        """The ids of a word's parts after all merges, lowest rank first and leftmost among equals."""
+        parts = [self.byte_ids[b] for b in word]
+        if len(parts) > LONG_WORD:
+            return self._merge_long(parts)
         rank = self.ranks.get
-        bounds = list(range(len(word) + 1))
-        ranks = [rank(pair, NO_RANK) for pair in zip(word, word[1:])]
-        while ranks:
-            best = min(ranks)
-            if best == NO_RANK:
-                break
+        ranks = [rank(a << ID_BITS | b, NO_RANK) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) != NO_RANK:
             i = ranks.index(best)
-            del bounds[i + 1], ranks[i]
-            merged = word[bounds[i]:bounds[i + 1]]
+            parts[i] = part = self.merged[best]
+            del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank((word[bounds[i - 1]:bounds[i]], merged), NO_RANK)
+                ranks[i - 1] = rank(parts[i - 1] << ID_BITS | part, NO_RANK)
             if i < len(ranks):
-                ranks[i] = rank((merged, word[bounds[i + 1]:bounds[i + 2]]), NO_RANK)
-        return [word[a:b] for a, b in zip(bounds, bounds[1:])]
-
-    def _merge_long(self, word: str) -> list[str]:
-        ends = list(range(1, len(word) + 1))
-        before = list(range(-1, len(word) - 1))
-        part = lambda i: word[i:ends[i]]
-        heap = [(r, i, i + 2) for i in range(len(word) - 1)
-                if (r := self.ranks.get((word[i], word[i + 1]))) is not None]
-        heapq.heapify(heap)
+                ranks[i] = rank(part << ID_BITS | parts[i + 1], NO_RANK)
+        return parts
+
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same merges from a heap of (rank, position); merged-away parts are -1."""
+        size = len(parts)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
 
-        def offer(left: int) -> None:
-            right = ends[left]
-            if right < len(word) and (r := self.ranks.get((part(left), part(right)))) is not None:
-                heapq.heappush(heap, (r, left, ends[right]))
+        def rank_at(i: int) -> int:
+            return self.ranks.get(parts[i] << ID_BITS | parts[after[i]], NO_RANK) if i >= 0 and after[i] < size else NO_RANK
 
+        heap = [(r, i) for i in range(size) if (r := rank_at(i)) != NO_RANK]
+        heapq.heapify(heap)
         while heap:
-            r, left, end = heapq.heappop(heap)
-            right = ends[left]
-            # A part that was merged away has end 0; any other stale entry has another rank or end.
-            if not right or right >= len(word) or ends[right] != end or self.ranks.get((part(left), part(right))) != r:
+            r, i = heapq.heappop(heap)
+            if parts[i] < 0 or rank_at(i) != r:
                 continue
-            ends[left], ends[right] = end, 0
-            if end < len(word):
-                before[end] = left
-            offer(left)
-            if before[left] >= 0:
-                offer(before[left])
-        parts, at = [], 0
-        while at < len(word):
-            parts.append(part(at))
-            at = ends[at]
-        return parts
+            gone = after[i]
+            parts[i], parts[gone], after[i] = self.merged[r], -1, after[gone]
+            if after[i] < size:
+                before[after[i]] = i
+            for j in (before[i], i):
+                if (new := rank_at(j)) != NO_RANK:
+                    heapq.heappush(heap, (new, j))
+        return [p for p in parts if p >= 0]
 
     def _encode_plain(self, text: str) -> bytes:
-        out = []
-        for word in self.words.findall(text):
-            mapped = "".join([self.alphabet[b] for b in word.encode()])
-            whole = self.ids.get(mapped) if len(mapped) == 1 else None
-            out += [whole] if whole is not None else [self.ids[p] for p in self.merge(mapped)]
-        return np.array(out, "<u4").tobytes()
+        get, remember = self.word_cache.get, self._remember_word
+        return b"".join([get(word) or remember(word) for word in self.words.findall(text)])
+
+    def _remember_word(self, word: str) -> bytes:
+        if len(self.word_cache) >= CACHE_ENTRIES:
+            self.word_cache.clear()
+        packed = array("I", self.merge(word.encode())).tobytes()
+        if len(word) <= LONG_WORD:
+            self.word_cache[word] = packed
+        return packed
 
     def _remember(self, chunk: str) -> bytes:
         if len(self.cache) >= CACHE_ENTRIES:
@@ -139,8 +138,7 @@ class BpeTokenizer:
         if self.splitter is None or not self.splitter.search(text):
             return self._encode_segment(text)
         pieces = self.splitter.split(text)
-        return b"".join(np.array([self.special[p]], "<u4").tobytes() if p in self.special
-                        else self._encode_segment(p) for p in pieces)
+        return b"".join(self.special.get(p) or self._encode_segment(p) for p in pieces)
 
     def decode(self, packed: bytes) -> str:
         """The text of packed token ids; bytes that form no UTF-8 become replacement characters."""

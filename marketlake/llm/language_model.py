@@ -145,8 +145,7 @@ def _write_chunks(docs: DataFrame, path: str, folds: int, held_out_fold: int, or
         def chunk() -> pa.RecordBatch:
             tokens = np.concatenate(parts)
             hashes = np.array([xxhash.xxh64_intdigest(w) for w in vocabulary], np.uint64)
-            n = len(Ngrams(tokens, np.array(lengths), hashes, order).keys())
-            row = [[task << 32 | made], [ids], [held], [lengths], [tokens.tobytes()], [hashes.tobytes()], [n]]
+            row = [[task << 32 | made], [ids], [held], [lengths], [tokens.tobytes()], [hashes.tobytes()], [len(tokens) * order]]
             kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(),
                      pa.binary(), pa.int64()]
             return pa.record_batch([pa.array(v, k) for v, k in zip(row, kinds)],

@@ -115,20 +115,22 @@ def compare_edits(docs: DataFrame, work_dir: str, id_column: str = "doc_id", tex
     ``work_dir`` is a new folder that all executors share; it receives the order of the ids.
     """
     spark = docs.sparkSession
-    rows = docs.filter(F.col(id_column).isNotNull()).select(
+    texts = docs.filter(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    next_ids(rows.select("id")).write.parquet(f"{work_dir}/order")
+    # Made before the shuffle that both joins below share, so each text is fingerprinted once.
+    rows = texts.withColumn("fingerprint", fingerprint(F.col("text")))
+    next_ids(texts.select("id")).write.parquet(f"{work_dir}/order")
     order = spark.read.schema("id long, next_id long").parquet(f"{work_dir}/order")
     third = lambda text: F.floor(F.length(text) / 3).cast("int")
 
-    wanted = rows.select("id", third(F.col("text")).alias("n")).join(order, "id").select(
+    wanted = texts.select("id", third(F.col("text")).alias("n")).join(order, "id").select(
         F.col("next_id").alias("to"), F.col("id").alias("of"), "n")
     beginnings = rows.join(wanted, F.col("id") == F.col("to")).select(
-        "of", F.expr("left(text, n)").alias("beginning"), fingerprint(F.col("text")).alias("next_fingerprint"))
+        "of", F.expr("left(text, n)").alias("beginning"), F.col("fingerprint").alias("next_fingerprint"))
     kept = F.col("n_chars") - third(F.col("text"))
     both = rows.join(beginnings, F.col("id") == F.col("of")).withColumn("n_chars", F.length("text").cast("long"))
     edited = both.withColumn("edited_text", F.concat(F.substring(F.col("text"), F.lit(1), kept.cast("int")), "beginning"))
-    found = edited.select("id", "n_chars", "edited_text", "next_fingerprint", fingerprint(F.col("text")).alias("fingerprint"),
+    found = edited.select("id", "n_chars", "edited_text", "next_fingerprint", "fingerprint",
                           fingerprint(F.col("edited_text")).alias("edited_fingerprint"))
     return found.select(F.col("id").alias(id_column), "n_chars", "edited_text", "fingerprint", "edited_fingerprint",
                         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),

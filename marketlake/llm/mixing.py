@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 BLOCK_CHARS = 65_536
 CYCLE_PARTS = 1_000
-ROWS_PER_BUCKET = 4_000
+ROWS_PER_BUCKET = 1_000
 
 
 def cycle_slots(parts: dict, blocks: dict) -> dict[object, list[int]]:

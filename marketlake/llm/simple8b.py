@@ -16,41 +16,34 @@ WIDTHS = 60 // COUNTS
 FRAME = 4096
 
 
-def _pack_frame(values: np.ndarray, raw: list[int]) -> np.ndarray:
+def pack(values: np.ndarray) -> tuple[bytes, list[int], list[int]]:
+    """(packed words, word offset of each frame, raw values of the escapes)."""
+    values = np.asarray(values, np.uint64)
     n = len(values)
-    best = np.full(n, len(COUNTS) - 1, np.int64)
     at = np.arange(n)
+    frame_end = np.minimum((at // FRAME + 1) * FRAME, n)
+    best = np.full(n, len(COUNTS) - 1, np.int64)
     for selector in range(len(COUNTS) - 2, 0, -1):
         wide = np.concatenate([[0], np.cumsum(values >> np.uint64(WIDTHS[selector]) != 0)])
-        fits = wide[np.minimum(at + COUNTS[selector], n)] == wide[at]
+        fits = wide[np.minimum(at + COUNTS[selector], frame_end)] == wide[:-1]
         if not fits.any():
             break
         best[fits] = selector
-    steps, starts, i = COUNTS[best].tolist(), [], 0
+    steps, starts, i = np.minimum(COUNTS[best], frame_end - at).tolist(), [], 0
     while i < n:
         starts.append(i)
         i += steps[i]
     start = np.array(starts, np.int64)
     chosen = best[start]
+    held = np.minimum(COUNTS[chosen], frame_end[start] - start) if n else start
     words = chosen.astype(np.uint64) << np.uint64(60)
-    padded = np.concatenate([values, np.zeros(60, np.uint64)])
-    for selector in np.unique(chosen):
-        rows = np.flatnonzero(chosen == selector)
-        for k in range(COUNTS[selector]):
-            words[rows] |= padded[start[rows] + k] << np.uint64(k * WIDTHS[selector])
-    for row in np.flatnonzero(values[start] >> np.uint64(60)):
-        words[row] = len(raw)
-        raw.append(int(values[start[row]]))
-    return words
-
-
-def pack(values: np.ndarray) -> tuple[bytes, list[int], list[int]]:
-    """(packed words, word offset of each frame, raw values of the escapes)."""
-    values = np.asarray(values, np.uint64)
-    raw: list[int] = []
-    frames = [_pack_frame(values[i:i + FRAME], raw) for i in range(0, len(values), FRAME)]
-    offsets = np.cumsum([0, *map(len, frames)])[:-1].tolist() if frames else []
-    return (np.concatenate(frames).astype("<u8").tobytes() if frames else b""), offsets, raw
+    for k in range(held.max(initial=0)):
+        rows = np.flatnonzero(held > k)
+        words[rows] |= values[start[rows] + k] << (k * WIDTHS[chosen[rows]]).astype(np.uint64)
+    large = np.flatnonzero(values[start] >> np.uint64(60))
+    words[large] = np.arange(len(large), dtype=np.uint64)
+    offsets = np.searchsorted(start, np.arange(0, n, FRAME)).tolist()
+    return words.astype("<u8").tobytes(), offsets, values[start[large]].tolist()
 
 
 def unpack(packed: bytes, offsets: list[int], raw: list[int], n: int, start: int = 0) -> np.ndarray:

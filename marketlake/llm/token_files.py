@@ -8,6 +8,7 @@ frame. Spark commits the files, so a lost executor or a repeated task leaves no
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from marketlake.llm.bpe import share_file
 
 BLOCK_TOKENS = 1 << 18
 CACHE_ENTRIES = 400_000
+CLOSING_MARKS = frozenset(".,;:!?")
 BLOCK_SCHEMA = ("shard int, first_token long, doc_ids array<long>, lengths array<long>, "
                 "frame_offsets array<long>, escapes array<decimal(20,0)>, words binary")
 
@@ -30,8 +32,8 @@ BLOCK_SCHEMA = ("shard int, first_token long, doc_ids array<long>, lengths array
 class CachedEncoder:
     """The tokenizers library's encoder with a memory of the words it has met.
 
-    Valid for tokenizers whose tokens never contain white space: each run of other characters is
-    then encoded on its own, and equal runs give equal ids.
+    Valid for lower-casing tokenizers whose tokens hold either letters or marks and no white space:
+    each run of other characters is then encoded on its own, and equal runs give equal ids.
     """
 
     def __init__(self, definition: bytes):
@@ -42,21 +44,32 @@ class CachedEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.cache: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         # Python splits text at these control characters, the library does not.
         self.unusual = regex.compile("[\x1c-\x1f]")
 
     def _library(self, values: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(values, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember words. Case and one closing mark don't change how the letters of an ASCII word split."""
+        plain = {}
+        for word in new:
+            core, mark = (word[:-1], word[-1]) if word[-1] in CLOSING_MARKS and word[-2:-1].isalpha() else (word, "")
+            plain[word] = (core.lower() if core.isascii() and "<|" not in core else core, mark)
+        unknown = list({part for parts in plain.values() for part in parts if part and part not in self.parts})
+        self.parts.update(zip(unknown, self._library(unknown)))
+        known = self.parts
+        for word, (core, mark) in plain.items():
+            self.cache[word] = known[core] + known[mark] if mark else known[core]
 
     def encode(self, values: list[str]) -> list[bytes]:
         """Packed little-endian unsigned 32-bit ids of each text."""
         split = [None if self.unusual.search(v) else v.split() for v in values]
-        new = list({w for words in split if words for w in words if w not in self.cache})
-        if len(self.cache) + len(new) > CACHE_ENTRIES:
-            self.cache = {}
-            new = list({w for words in split if words for w in words})
-        self.cache.update(zip(new, self._library(new)))
+        if max(len(self.cache), len(self.parts)) > CACHE_ENTRIES:
+            self.cache, self.parts = {}, {}
+        self._learn(list({w for words in split if words for w in words}.difference(self.cache)))
         get = self.cache.__getitem__
         return [self._library([v])[0] if words is None else b"".join(map(get, words))
                 for v, words in zip(values, split)]

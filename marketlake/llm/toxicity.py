@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from marketlake.llm.batches import text_slices, texts
 
 THRESHOLD = 0.7
-TRAINING_DOCS = 12_000
-TRAINING_CHARS = 64_000_000
+TRAINING_DOCS = 6_000
+TRAINING_CHARS = 24_000_000
 MIN_EVIDENCE = 12.0
 STEPS = 400
 SENTENCE_END = regex.compile(r"(?<=[.!?])\s+|\n+")
@@ -70,11 +70,11 @@ class SentenceModel:
         return float(1 - (1 - background) * np.prod([1 - p for *_, p in sentences]))
 
 
-def telling_words(docs: list[set[str]], toxic: np.ndarray, min_evidence: float = MIN_EVIDENCE) -> list[str]:
+def telling_words(documents: list[str], toxic: np.ndarray, min_evidence: float = MIN_EVIDENCE) -> list[str]:
     """Words commoner in toxic documents, by the log-likelihood ratio of their document counts."""
     n1, n0 = int(toxic.sum()), int((~toxic).sum())
-    of_toxic = Counter(w for d, t in zip(docs, toxic) if t for w in d)
-    of_clean = Counter(w for d, t in zip(docs, toxic) if not t for w in d if w in of_toxic)
+    of_toxic = Counter(w for d, t in zip(documents, toxic) if t for w in words_of(d))
+    of_clean = Counter(w for d, t in zip(documents, toxic) if not t for w in words_of(d) if w in of_toxic)
     found = []
     for word, a in of_toxic.items():
         b = of_clean[word]
@@ -92,7 +92,7 @@ def fit(documents: list[str], labels: list[int], steps: int = STEPS) -> Sentence
     if toxic.all() or not toxic.any():
         mean = float(np.clip(toxic.mean() if len(toxic) else 0.0, 1e-6, 1 - 1e-6))
         return SentenceModel(float(np.log(mean / (1 - mean))), {})
-    vocabulary = {w: i for i, w in enumerate(telling_words([words_of(d) for d in documents], toxic))}
+    vocabulary = {w: i for i, w in enumerate(telling_words(documents, toxic))}
     # One background sentence per document, then those with known words.
     owner, entries, columns = list(range(len(documents))), [], []
     for d, text in enumerate(documents):

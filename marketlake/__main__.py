@@ -22,7 +22,7 @@ def available_jobs() -> dict:
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "tables_dir"]:
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
                 jobs[name] = fn
     return jobs
 
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m marketlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
+    parser.add_argument("--store", help="price store to read, for jobs on stored prices")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -43,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; use --list")
     spark = build_session(args.master)
-    jobs[args.job](spark, args.tables_dir).show(args.rows, truncate=False)
+    options = {"price_store": args.store} if args.store else {}
+    jobs[args.job](spark, args.tables_dir, **options).show(args.rows, truncate=False)
     return 0
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions import strip_whitespace
-from marketlake.operators import store, validation
+from marketlake.operators import mapping, store, validation
 
 
 def mapped_api_bars(bars: DataFrame, assets: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def api_store_rows(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """
     mapped = mapped_api_bars(bars, assets).withColumn("volume", F.coalesce(F.col("volume"), F.lit(0.0)))
     checks = [F.col(c) for c in ("open", "high", "low", "close", "volume")]
-    kept = mapped.filter(F.col("close").isNotNull() & validation.is_valid_bar(*checks))
+    kept = mapped.filter(F.col("close").isNotNull() & validation.is_valid_bar(*checks) & mapping.is_storable())
     return kept.select(
         "asset_id",
         F.col("date").alias("price_date"),

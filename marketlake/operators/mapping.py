@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,26 +29,35 @@ def unmapped_tickers(bars: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def is_storable() -> Column:
+    """Whether the price store's column types can hold the bar's prices and volume."""
+    prices = [F.col(c).isNull() | F.col(c).try_cast("decimal(18,6)").isNotNull() for c in schemas.PRICE_COLUMNS]
+    volume = F.col("volume").isNull() | F.round("volume").try_cast("long").isNotNull()
+    return reduce(lambda a, b: a & b, prices, volume)
+
+
 def _stored_values() -> list[Column]:
     return [
         F.col("asset_id").cast("long"),
         F.to_date("date").alias("price_date"),
-        *[F.col(c).cast("decimal(18,6)").alias(c) for c in schemas.PRICE_COLUMNS],
-        F.round("volume").cast("long").alias("volume"),
+        *[F.col(c).try_cast("decimal(18,6)").alias(c) for c in schemas.PRICE_COLUMNS],
+        F.round("volume").try_cast("long").alias("volume"),
     ]
 
 
 def load_projection(mapped: DataFrame) -> DataFrame:
     """Mapped bars as stored rows: calendar date, decimal(18,6) prices, whole-number volume.
 
+    Bars with a number that the stored types can't hold are left out; ``is_storable`` finds them.
+
     Casting a double to a decimal rounds half away from zero, as does ``round``.
     """
-    return mapped.select(*_stored_values())
+    return mapped.filter(is_storable()).select(*_stored_values())
 
 
 def with_lineage(mapped: DataFrame) -> DataFrame:
     """``load_projection`` plus the landed row each stored value came from."""
-    return mapped.select(
+    return mapped.filter(is_storable()).select(
         *_stored_values(),
         F.col("received_at").alias("src_received_at"),
         F.col("source_file").alias("src_file"),

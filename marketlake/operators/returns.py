@@ -65,7 +65,7 @@ def price_outliers(
     out = over_bar_series(valid, compute, lookback=frame_rows, chunk_rows=chunk_rows, from_date=from_date,
                           keep_undated=keep_undated)
     if from_date is not None:
-        recent = F.col("date") >= F.lit(_dt.datetime.combine(from_date, _dt.time())).cast("timestamp_ntz")
+        recent = F.col("date") >= F.lit(from_date.isoformat()).cast("timestamp_ntz")
         out = out.filter(recent | F.col("date").isNull()) if keep_undated else out.filter(recent)
     return out
 

@@ -66,7 +66,7 @@ def over_bar_series(
         F.col(series_col).isNull().alias("_k_null"),
         F.coalesce(F.col(series_col), F.lit("")).alias("_k"),
         F.col("date").isNull().alias("_d_null"),
-        F.coalesce(F.col("date"), F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")).alias("_d"),
+        F.coalesce(F.col("date"), F.lit("1970-01-01").cast("timestamp_ntz")).alias("_d"),
         utc_date(F.col("received_at")).alias("_rday"),
     )
 
@@ -89,7 +89,7 @@ def over_bar_series(
     else:
         # Only recent rows and their look-back are windowed: count all buckets with a cheap
         # aggregate, keep the buckets that reach the recent part, and rank rows in those alone.
-        start = F.lit(_dt.datetime.combine(from_date, _dt.time())).cast("timestamp_ntz")
+        start = F.lit(from_date.isoformat()).cast("timestamp_ntz")
         recent = F.col("_d") >= start
         if keep_undated:
             recent = recent | F.col("_d_null")

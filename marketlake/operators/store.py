@@ -99,7 +99,9 @@ def write_store(store: DataFrame, path: str, months_only: bool = False) -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table with lineage (and its partition column)."""
+    """The stored table with lineage (and its partition column); empty where nothing was stored yet."""
+    if not store_exists(spark, path):
+        return spark.createDataFrame([], schemas.PRICE_STORE)
     return spark.read.schema(schemas.PRICE_STORE).parquet(path)
 
 
@@ -117,7 +119,15 @@ def merge_into_store(spark: SparkSession, path: str, batch: DataFrame, later_win
     checkpointed to the shared folder, so the overwrite never reads the files it replaces and a
     lost executor recomputes from the checkpoint. Returns the number of months rewritten.
     """
-    batch = with_month(batch)
+    # One row per key from here on, and evaluated once for both the month list and the merge.
+    batch = with_month(latest_arrivals(batch)).persist()
+    try:
+        return _merge_months(spark, path, batch, later_wins)
+    finally:
+        batch.unpersist()
+
+
+def _merge_months(spark: SparkSession, path: str, batch: DataFrame, later_wins: bool) -> int:
     months = sorted(r[0] for r in batch.select("price_month").distinct().collect())
     if not months:
         return 0

@@ -8,10 +8,12 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import cleaning, mapping, quality, returns, store, validation
+from marketlake import schemas
+from marketlake.operators import cleaning, mapping, quality, returns, store
 from marketlake.plans.prices import valid_bars
 from marketlake.session import new_work_dir, shared_dir
 from marketlake.sources import Tables
+from marketlake.sources.csv_files import read_price_lines
 
 log = logging.getLogger(__name__)
 
@@ -22,53 +24,57 @@ AS_OF_INSTANT = _dt.datetime(2024, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)
 
 SUMMARY_COLUMNS = ["extracted", "after_cleaning", "quarantined", "invalid", "outliers_flagged",
                    "unmapped_tickers", "upserted", "source_failures"]
+CLEAN_COLUMNS = schemas.CLEAN_BARS.fieldNames()
 
 
 class RejectedRowsError(ValueError):
     """A strict load found quarantined, invalid or unmapped rows and did not write the store."""
 
 
+def stage_rows(spark: SparkSession, feed: DataFrame, assets: DataFrame) -> tuple[DataFrame, dict]:
+    """Parse and classify landed rows once, into the shared folder; the typed rows and their counts."""
+    observation = Observation("landed_rows")
+    path = f"{new_work_dir(spark, 'landed')}/rows"
+    rows = quality.classify_rows(feed, assets).observe(observation, *quality.row_counts())
+    rows.write.partitionBy("bucket").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get
+
+
 def run_price_load(spark: SparkSession, feed: DataFrame, assets: DataFrame, store_path: str,
                    report_dir: str, source_failures: int = 0, strict: bool = False) -> DataFrame:
-    """The daily batch load: clean, validate, flag outliers, map tickers and write the store.
+    """The daily batch load: clean, validate, flag outliers, map tickers and upsert into the store.
 
     Writes, under ``report_dir``: ``rejects`` (quarantined, invalid and unmapped rows, partitioned
     by bucket), ``unmapped_tickers`` and ``run_summary`` (appended; written also when the load
-    fails, with status 'failed' and the counts known by then). The store at ``store_path`` is
-    replaced by the deduplicated load of ``feed`` (last arrival per asset and day wins), so a
-    rerun leaves it unchanged. Returns the stored table.
+    fails, with status 'failed' and the counts known by then). Bars are merged into the store at
+    ``store_path``, which is created if missing: the last arrival per asset and day wins, earlier
+    history stays, and a rerun changes nothing. Returns the stored table.
 
     With ``strict``, any quarantined, invalid or unmapped row stops the load before the store is
     written (the reports and the failed summary are still written).
 
-    The row counts are observed while the rejects are written, so the feed is scanned three
-    times in all: rejects (with counts), store, and the outlier pass the summary reports.
+    The feed is read and parsed once; everything else works on the typed rows.
     """
     counts: dict = {}
     status = "failed"
     try:
-        observation = Observation("price_load")
-        classified = quality.classify_rows(feed, assets).observe(observation, *quality.row_counts())
-        rejects = classified.filter(F.col("bucket").isin("quarantined", "invalid", "unmapped")).select(
+        rows, found = stage_rows(spark, feed, assets)
+        counts.update(found)
+        rejects = rows.filter(F.col("bucket").isin("quarantined", "invalid", "unmapped")).select(
             "source_file", "line_no", "received_at", "ticker", "date", "bucket"
         )
         rejects.write.mode("overwrite").partitionBy("bucket").parquet(f"{report_dir}/rejects")
-        counts.update(observation.get)
-        unmapped = (
-            spark.read.parquet(f"{report_dir}/rejects")
-            .filter(F.col("bucket") == "unmapped")
-            .select("ticker")
-            .distinct()
-        )
+        unmapped = rows.filter(F.col("bucket") == "unmapped").select("ticker").distinct()
         unmapped.write.mode("overwrite").parquet(f"{report_dir}/unmapped_tickers")
-        counts["unmapped_tickers"] = spark.read.parquet(f"{report_dir}/unmapped_tickers").count()
+        counts["unmapped_tickers"] = spark.read.schema(unmapped.schema).parquet(f"{report_dir}/unmapped_tickers").count()
         if strict:
-            rejected = spark.read.parquet(f"{report_dir}/rejects").count()
+            rejected = rejects.count()
             if rejected:
                 raise RejectedRowsError(f"{rejected} landed rows were rejected; see {report_dir}/rejects")
-        store.write_store(store.price_batch_ingest(feed, assets), store_path)
-        outliers = returns.price_outliers(validation.validate_ohlcv(cleaning.clean_prices(feed)))
-        counts["outliers_flagged"] = outliers.filter("is_outlier").count()
+        loadable = mapping.resolve_asset_ids(rows.filter(F.col("bucket") == "loadable").select(*CLEAN_COLUMNS), assets)
+        store.merge_into_store(spark, store_path, store.store_rows(loadable), later_wins=True)
+        valid = rows.filter(F.col("bucket").isin("unmapped", "undated", "loadable")).select(*CLEAN_COLUMNS)
+        counts["outliers_flagged"] = returns.price_outliers(valid).filter("is_outlier").count()
         status = "succeeded"
     finally:
         try:
@@ -82,13 +88,32 @@ def run_price_load(spark: SparkSession, feed: DataFrame, assets: DataFrame, stor
     return store.stored_prices(store.read_store(spark, store_path))
 
 
+def load_price_files(spark: SparkSession, sources: list[str], assets: DataFrame, store_path: str, report_dir: str,
+                     received_at: str = "1970-01-01 00:00:00", strict: bool = False) -> DataFrame:
+    """Load headed price files into the store in one call, and return the stored table.
+
+    ``sources`` are files or folders of files. Sources that can't be read are written to
+    ``source_failures`` under ``report_dir`` and counted in the run summary; the others are loaded. Files
+    count as received at ``received_at``; among files of one instant the last by name wins.
+    """
+    lines, failures = read_price_lines(spark, sources)
+    failures.write.mode("overwrite").parquet(f"{report_dir}/source_failures")
+    failed = spark.read.schema(failures.schema).parquet(f"{report_dir}/source_failures").count()
+    feed = lines.select(F.col("file").alias("source_file"), "line_no", F.lit(received_at).cast("timestamp").alias("received_at"),
+                        *schemas.BAR_TEXT_COLUMNS)
+    return run_price_load(spark, feed, assets, store_path, report_dir, source_failures=failed, strict=strict)
+
+
 def stored_prices(tables: Tables) -> DataFrame:
     """The store that loading the whole feed produces, materialised once in the shared folder.
 
     Analytics use the store in several branches of one plan (calendar, prices, returns); Spark
     would otherwise recompute it from the landed feed in each branch. The checkpoint holds one
     row per asset and day, far less than the feed, and cuts the lineage back to the raw files.
+    With a price store at hand, that store is read instead, and no landed feed.
     """
+    if tables.price_store:
+        return store.stored_prices(store.read_store(tables.spark, tables.price_store))
     shared_dir(tables.spark)
     return store.stored_prices(store.price_batch_ingest(tables.price_feed(), tables.assets())).checkpoint(eager=True)
 
@@ -138,9 +163,9 @@ def price_store_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of data-quality counts for a batch load of the whole feed."""
     tables = Tables(spark, tables_dir)
-    feed = tables.price_feed()
-    classified = quality.classify_rows(feed, tables.assets())
-    return quality.run_summary(classified, returns.price_outliers(valid_bars(tables)))
+    rows, _ = stage_rows(spark, tables.price_feed(), tables.assets())
+    valid = rows.filter(F.col("bucket").isin("unmapped", "undated", "loadable")).select(*CLEAN_COLUMNS)
+    return quality.run_summary(rows, returns.price_outliers(valid))
 
 
 def source_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

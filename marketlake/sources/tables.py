@@ -10,10 +10,15 @@ from marketlake.session import use_utc
 
 
 class Tables:
-    """Lazy access to the tables under one folder (``<folder>/<name>.parquet``)."""
+    """Lazy access to the tables under one folder (``<folder>/<name>.parquet``).
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``price_store`` names a price store that a load has written; jobs on stored prices then read it
+    instead of deriving the prices from the landed feed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, price_store: str | None = None):
         use_utc(spark)
+        self.price_store = price_store
         self.spark = spark
         self.folder = folder.rstrip("/")
 
@@ -25,12 +30,10 @@ class Tables:
 
     def price_feed(self) -> DataFrame:
         """Landed bars with a fixed schema: the seven bar fields stay text, nothing is inferred."""
-        return spread_small_input(self.spark.read.schema(schemas.PRICE_FEED).parquet(self.path("price_feed")))
+        return self.spark.read.schema(schemas.PRICE_FEED).parquet(self.path("price_feed"))
 
     def api_responses(self) -> DataFrame:
-        return spread_small_input(
-            self.spark.read.schema(schemas.API_RESPONSES).parquet(self.path("api_responses"))
-        )
+        return self.spark.read.schema(schemas.API_RESPONSES).parquet(self.path("api_responses"))
 
     def assets(self) -> DataFrame:
         return self.spark.read.schema(schemas.ASSETS).parquet(self.path("assets"))
@@ -51,21 +54,6 @@ class Tables:
         return self.read("portfolio_targets")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it comes from fewer files than the session's parallelism.
-
-    Parsing landed text is CPU-heavy and row-local. A feed stored as one or a few files may scan
-    as a single task, so its rows are spread over ``defaultParallelism`` partitions.
-    A feed with many files (the normal case on a cluster) is left alone: its scan already runs
-    in parallel and an extra shuffle would only cost. Rows are placed by a hash of all columns,
-    which is deterministic, so a retried task gets the same rows.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < parallelism:
-        return df.repartition(parallelism, *df.columns)
-    return df
-
-
 def raw_bar_scan(feed: DataFrame) -> DataFrame:
     """Landed bars exactly as delivered: landing metadata plus the seven text fields."""
     return feed.select("source_file", "line_no", "received_at", *schemas.BAR_TEXT_COLUMNS)

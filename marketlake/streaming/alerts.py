@@ -12,15 +12,13 @@ restarts are safe.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators import cleaning, returns, validation
-from marketlake.streaming.incremental import feed_stream
+from marketlake.streaming.incremental import DEFAULT_FILES_PER_TRIGGER, feed_stream
 
 DEFAULT_BUCKETS = 16
 ALERT_COLUMNS = ["source_file", "line_no", "ticker", "date", "close", "daily_return"]
@@ -58,7 +56,7 @@ def refresh_alerts(spark: SparkSession, batch: DataFrame, batch_id: int, state_d
         earlier = (
             standing_alerts(spark, state_dir, with_bucket=True)
             .filter(F.col("series_bucket").isin(touched))
-            .filter(F.col("date") < F.lit(_dt.datetime.combine(since, _dt.time())).cast("timestamp_ntz"))
+            .filter(F.col("date") < F.lit(since.isoformat()).cast("timestamp_ntz"))
             .drop("series_bucket")
             if _has_alerts(spark, state_dir) else None
         )
@@ -83,7 +81,7 @@ def refresh_alerts(spark: SparkSession, batch: DataFrame, batch_id: int, state_d
 
 
 def start_outlier_alerts(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                         file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+                         file_glob: str = "*.parquet", max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
                          available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start maintaining alerts under ``state_dir``; with ``available_now`` stop when caught up."""
     stream = feed_stream(spark, landing_dir, file_glob, max_files_per_trigger)
@@ -100,6 +98,10 @@ def _has_alerts(spark: SparkSession, state_dir: str) -> bool:
 
 
 def standing_alerts(spark: SparkSession, state_dir: str, with_bucket: bool = False) -> DataFrame:
-    """The alerts that currently hold."""
+    """The alerts that currently hold; none before the first batch with bars."""
+    if not _has_alerts(spark, state_dir):
+        kinds = ["string", "bigint", "string", "timestamp_ntz", "double", "double"]
+        columns = [f"{c} {t}" for c, t in zip(ALERT_COLUMNS, kinds)] + ["series_bucket int"] * with_bucket
+        return spark.createDataFrame([], ", ".join(columns))
     alerts = spark.read.parquet(f"{state_dir}/alerts").filter("standing")
     return alerts.select(*ALERT_COLUMNS, *(["series_bucket"] if with_bucket else []))

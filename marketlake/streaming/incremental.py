@@ -17,14 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake import schemas
 from marketlake.operators import quality, store
 
+DEFAULT_FILES_PER_TRIGGER = 1_000
+
 
 def feed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Landed feed files (Parquet, feed schema) as a stream of rows."""
     reader = spark.readStream.schema(schemas.PRICE_FEED).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, assets: DataFrame,
@@ -48,7 +48,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, assets: Dat
 
 def start_incremental_load(spark: SparkSession, landing_dir: str, assets: DataFrame, store_path: str,
                            checkpoint_dir: str, report_dir: str, file_glob: str = "*.parquet",
-                           max_files_per_trigger: int | None = None,
+                           max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
                            available_now: bool = True) -> StreamingQuery:
     """Start the incremental load; with ``available_now`` it stops once the landed files are loaded."""
     stream = feed_stream(spark, landing_dir, file_glob, max_files_per_trigger)
@@ -66,6 +66,3 @@ def unmapped_tickers_reported(spark: SparkSession, report_dir: str) -> DataFrame
 
 def stored_table(spark: SparkSession, store_path: str) -> DataFrame:
     return store.stored_prices(store.read_store(spark, store_path))
-
-
-

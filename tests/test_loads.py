@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
 
 from marketlake import schemas
-from marketlake.plans.ingest import RejectedRowsError, run_price_load
+from marketlake.plans import portfolio, prices
+from marketlake.plans.ingest import RejectedRowsError, load_price_files, run_price_load
 from marketlake.sources.csv_files import read_price_file
 
 T0 = dt.datetime(2024, 1, 2, 18, 0, tzinfo=dt.timezone.utc)
@@ -53,3 +56,78 @@ def test_read_price_file(spark):
     assert rows == [("AAA", "2024-01-02", "1", "2", "0.5", "1.5", "100"), ("BBB", "2024-01-02", "NA", "2", "1", "1.5", None)]
     with pytest.raises(FileNotFoundError):
         read_price_file(spark, os.path.join(folder, "missing.csv"))
+
+
+def _load(spark, work, rows, received=T0):
+    feed = spark.createDataFrame([(f"inbox/4/g{i}.csv", i + 2, received, *r) for i, r in enumerate(rows)], schemas.PRICE_FEED)
+    stored = run_price_load(spark, feed, _assets(spark), f"{work}/prices", f"{work}/reports")
+    return sorted((str(r["price_date"]), float(r["close"])) for r in stored.collect())
+
+
+def test_loads_add_to_the_history_and_can_be_repeated(spark):
+    work = tempfile.mkdtemp(prefix="days-")
+    monday, tuesday = ("aaa", "2024-03-04", "7", "9", "6", "8.25", "40"), ("aaa", "2024-03-05", "8", "9", "7", "8.75", "41")
+    assert _load(spark, work, [monday]) == [("2024-03-04", 8.25)]
+    both = [("2024-03-04", 8.25), ("2024-03-05", 8.75)]
+    later = T0 + dt.timedelta(days=1)
+    assert _load(spark, work, [tuesday], later) == both
+    assert _load(spark, work, [tuesday], later) == both
+
+
+def test_empty_feed_gives_an_empty_store_and_zero_counts(spark):
+    work = tempfile.mkdtemp(prefix="nothing-")
+    assert _load(spark, work, []) == []
+    summary = spark.read.parquet(f"{work}/reports/run_summary").first()
+    assert summary["status"] == "succeeded"
+    assert [summary[c] for c in ("extracted", "invalid", "unmapped_tickers", "upserted", "outliers_flagged")] == [0] * 5
+
+
+def test_numbers_too_large_for_the_store_are_rejected(spark):
+    work = tempfile.mkdtemp(prefix="large-")
+    rows = [("aaa", "2024-03-04", "7", "9", "6", "8", "1e30"), ("aaa", "2024-03-05", "2e13", "2e13", "2e13", "2e13", "1"),
+            ("aaa", "2024-03-06", "7", "9", "6", "8", "5")]
+    assert _load(spark, work, rows) == [("2024-03-06", 8.0)]
+    assert spark.read.parquet(f"{work}/reports/rejects").filter("bucket = 'invalid'").count() == 2
+
+
+def test_files_load_into_the_store_in_one_call(spark):
+    root = tempfile.mkdtemp(prefix="landed files ")
+    # Made-up files: a doubled quote, an extra column, a path with a space, an empty file.
+    texts = {"a 1.csv": 'ticker,date,open,high,low,close,volume\n"q""x,y",2024-03-04,1,1,1,1,1\nAAA,2024-03-04,7,9,6,8,40\n',
+             "b.csv": "volume,note,close,low,high,open,date,ticker\n41,ok,8.5,7,9,8,2024-03-05,AAA\n", "empty.csv": ""}
+    for name, text in texts.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8") as handle:
+            handle.write(text)
+    sources = [os.path.join(root, name) for name in [*texts, "gone.csv"]]
+    stored = load_price_files(spark, sources, _assets(spark), f"{root}/out/prices", f"{root}/out/reports")
+    assert sorted((str(r["price_date"]), float(r["close"]), r["volume"]) for r in stored.collect()) == [
+        ("2024-03-04", 8.0, 40), ("2024-03-05", 8.5, 41)]
+    failures = spark.read.parquet(f"{root}/out/reports/source_failures").collect()
+    assert sorted(r["path"].rsplit("/", 1)[-1] for r in failures) == ["empty.csv", "gone.csv"]
+    assert spark.read.parquet(f"{root}/out/reports/unmapped_tickers").first()["ticker"] == 'Q"X,Y'
+
+
+def test_analytics_read_an_existing_store_and_no_feed(spark):
+    work = tempfile.mkdtemp(prefix="store-")
+    _load(spark, work, [("aaa", "2024-03-04", "7", "9", "6", "8.25", "40"), ("aaa", "2024-03-05", "7", "9", "6", "8.5", "40")])
+    # The tables folder holds no feed at all.
+    latest = portfolio.latest_close(spark, f"{work}/tables", price_store=f"{work}/prices")
+    assert [float(r["close"]) if "close" in latest.columns else float(r[-1]) for r in latest.collect()] == [8.5]
+
+
+def test_readers_scan_only_needed_columns(spark, sf0001):
+    plan = prices.market_timezone(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "close" not in plan.split("ReadSchema")[1]
+
+
+def test_recent_rows_do_not_depend_on_the_machines_time_zone(sf0001):
+    script = ("import sys, datetime as dt; from marketlake.session import build_session; from marketlake.plans import prices;"
+              "s = build_session('local[2]', shuffle_partitions=2); s.sparkContext.setLogLevel('OFF');"
+              "print('ROWS', prices.recent_outlier_refresh(s, sys.argv[1]).count())")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    counts = set()
+    for zone in ("UTC", "America/New_York"):
+        env = os.environ | {"TZ": zone, "PYTHONPATH": root}
+        said = subprocess.run([sys.executable, "-c", script, sf0001], env=env, capture_output=True, text=True, check=True)
+        counts.add(said.stdout.split("ROWS")[1].split()[0])
+    assert len(counts) == 1 and counts != {"0"}

@@ -11,6 +11,7 @@ range, and each range merges its parts of all runs with a loser tree into the gl
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Callable, Iterator
 from urllib.parse import urlsplit
@@ -33,7 +34,7 @@ CAPTURE_DDL = ("url_key string, timestamp string, page_id long, url string, reco
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured_at: Column | None = None,
                    id_column: str = "page_id", url_column: str = "url", payload_column: str = "html",
                    records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write one WARC record per page to the new folder ``path``.
+    """Write one WARC record per page to gzip-compressed archives in the new folder ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id
     becomes a response, the others revisit it; smaller payloads are always responses. A null
@@ -75,8 +76,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, capt
         line("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE))),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
-    joined.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option(
-        "maxRecordsPerFile", records_per_file).text(path)
+    joined.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").options(
+        maxRecordsPerFile=records_per_file, compression="gzip").text(path)
 
 
 def url_key(url: str) -> str:
@@ -159,7 +160,7 @@ def read_capture_history(spark: SparkSession, path: str, work_dir: str) -> DataF
     """All captures under ``path``, ordered by URL key and time across the result's partitions.
 
     Columns: url_key, timestamp (14 digits), page_id, url, record_type, payload_bytes, payload_digest,
-    refers_to, archive, record_offset. Size and digest are those of the full payload, for revisits too.
+    refers_to, archive, record_offset (in the uncompressed archive). Size and digest are those of the full payload, for revisits too.
     ``work_dir`` is a new folder that all executors share; it receives the runs.
     """
     def batch_of(captures: list[tuple]) -> pa.RecordBatch:
@@ -169,7 +170,7 @@ def read_capture_history(spark: SparkSession, path: str, work_dir: str) -> DataF
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                archive, data = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
+                archive, data = batch.column(0)[i].as_py(), gzip.decompress(batch.column(1)[i].as_py())
                 yield batch_of(sorted(read_records(archive, data), key=capture_key))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,7 @@ TRAINING_DOCS = 6_000
 TRAINING_CHARS = 24_000_000
 MIN_EVIDENCE = 12.0
 STEPS = 400
+L2 = 0.01
 SENTENCE_END = regex.compile(r"(?<=[.!?])\s+|\n+")
 WORD = regex.compile(r"\p{L}+")
 
@@ -110,7 +111,7 @@ def fit(documents: list[str], labels: list[int], steps: int = STEPS) -> Sentence
         p = 1 / (1 + np.exp(-odds))
         none = np.exp(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(documents)))
         pull = np.where(toxic, -none / np.maximum(1 - none, 1e-9), 1.0)[owner] * p
-        slope = np.append(np.bincount(columns, pull[entries], len(vocabulary)) + 0.05 * weights, pull.sum())
+        slope = np.append(np.bincount(columns, pull[entries], len(vocabulary)) + L2 * weights, pull.sum())
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.99 * moments[1] + 0.01 * slope**2
         move = 0.1 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)

@@ -162,6 +162,7 @@ _RANKED = (
     "DESC) END AS INTEGER) AS rank FROM q)"
 )
 PERFORMANCE_CTES = f"{STORE_CTES}, {_FILL}"
+RETURNS_CTES = f"{STORE_CTES}, {_RETURNS}, {_PORTFOLIO_RETURNS}"
 
 PRICE_FORWARD_FILL_SQL = f"WITH {PERFORMANCE_CTES} SELECT * FROM ffill"
 PORTFOLIO_VALUATION_SQL = f"WITH {PERFORMANCE_CTES}, {_valuation(True)} SELECT * FROM val"

@@ -53,6 +53,12 @@ class Tables:
     def targets(self) -> DataFrame:
         return self.read("portfolio_targets")
 
+    def holding_changes(self) -> DataFrame:
+        return self.read("holding_changes")
+
+    def splits(self) -> DataFrame:
+        return self.read("stock_splits")
+
 
 def raw_bar_scan(feed: DataFrame) -> DataFrame:
     """Landed bars exactly as delivered: landing metadata plus the seven text fields."""

@@ -23,7 +23,7 @@ from marketlake.llm.batches import text_slices, texts
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_WORD = 200
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
 NO_RANK = 1 << 60
 ID_BITS = 24
 
@@ -162,25 +162,31 @@ def share_file(docs: DataFrame, path: str):
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
+                 decode: bool = False) -> DataFrame:
     """Encode whole texts: (id, token_ids), ids packed as little-endian unsigned 32-bit integers.
 
     One row comes out per row that goes in, repeated rows and null ids included. Null and empty
     texts have no tokens. Other columns are not carried along. Characters newer than the Unicode
     tables of the ``regex`` package count as symbols, not letters, when words are split.
+    With ``decode``, the ids are decoded again in the same pass and ``decoded_text`` is added.
     """
     definition = share_file(docs, tokenizer_file)
+    names = ["id", "token_ids"] + ["decoded_text"] * decode
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition.value)
         for batch in text_slices(batches, "text"):
             packed = [tokenizer.encode(t) for t in texts(batch, "text")]
-            yield pa.record_batch([batch.column("id"), pa.array(packed, pa.binary())], ["id", "token_ids"])
+            columns = [batch.column("id"), pa.array(packed, pa.binary())]
+            if decode:
+                columns.append(pa.array([tokenizer.decode(p) for p in packed], pa.string()))
+            yield pa.record_batch(columns, names)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, token_ids binary").withColumnRenamed("id", id_column)
+    schema = f"id {kind}, token_ids binary" + ", decoded_text string" * decode
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
 def decode_texts(encoded: DataFrame, tokenizer_file: str, ids_column: str = "token_ids",

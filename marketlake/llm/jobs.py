@@ -20,9 +20,8 @@ def tokenizer_path(name: str) -> str:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again, and give digests of the ids and of the decoded text."""
-    path = tokenizer_path("byte_bpe_50k.json")
-    encoded = bpe.encode_texts(Tables(spark, tables_dir).read("documents"), path)
-    return bpe.decode_texts(encoded, path).select(
+    docs = Tables(spark, tables_dir).read("documents")
+    return bpe.encode_texts(docs, tokenizer_path("byte_bpe_50k.json"), decode=True).select(
         "doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -40,6 +40,7 @@ def test_bpe_equals_the_library_and_round_trips(spark, docs):
         text = TEXTS[row["doc_id"]] or ""
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
         assert row["decoded_text"] == text
+    assert sorted(bpe.encode_texts(docs, path, decode=True).collect()) == sorted(rows)
     assert bpe.encode_texts(docs.limit(0), path).count() == 0
 
 

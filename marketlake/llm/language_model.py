@@ -17,6 +17,7 @@ n-grams. The shortest have p(w) = (c(w) + 1) / (N + V + 1).
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -114,8 +115,9 @@ class BackoffAutomaton:
                 failure += back.tolist()
                 price += np.log10((1 + smoothing * c) / (c + 1 + smoothing * c)).tolist()
             offset, lower_offset, probability, count = offset + len(keys), offset, p, c
-        self.weights, self.follow = np.concatenate(weights).tolist(), np.concatenate(follow).tolist()
-        self.failure, self.price = failure, price
+        # Plain arrays take a quarter of a list's memory.
+        self.weights, self.follow = array("d", np.concatenate(weights).tobytes()), array("q", np.concatenate(follow).tobytes())
+        self.failure, self.price = array("q", failure), array("d", price)
 
     def score(self, tokens: list[int]) -> float:
         """Log10 probability of a text's tokens."""
@@ -238,26 +240,29 @@ def score_documents(docs: DataFrame, work_dir: str, folds: int = 7, held_out_fol
     replies = spark.read.parquet(f"{work_dir}/counts")
     total, distinct = (v or 0 for v in replies.agg(F.sum("tokens"), F.sum("distinct")).first())
 
+    def score_chunk(row: dict) -> pa.RecordBatch:
+        ngrams, tokens, lengths = _read_ngrams(row, order)
+        keys = ngrams.keys()
+        at, _ = _by_bucket(keys, buckets)
+        counts = np.zeros(len(keys), np.uint32)
+        counts[at] = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in
+                                     sorted(row["replies"], key=lambda r: r["bucket"])])
+        automaton = BackoffAutomaton(ngrams, counts, total, distinct, smoothing)
+        del ngrams, keys, at
+        base = np.log10((counts[:automaton.words] + 1.0) / (total + distinct + 1))
+        ends = np.cumsum(lengths)
+        spans = [tokens[e - n:e] for e, n in zip(ends, lengths)]
+        return pa.record_batch(
+            [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"], pa.bool_()), pa.array(lengths),
+             pa.array([int(automaton.known[s].sum()) for s in spans], pa.int64()),
+             pa.array(np.full(len(spans), total, np.int64)),
+             pa.array([float(base[s].sum()) for s in spans]),
+             pa.array([automaton.score(s.tolist()) for s in spans])],
+            ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in single_rows(batches):
-            ngrams, tokens, lengths = _read_ngrams(row, order)
-            keys = ngrams.keys()
-            at, _ = _by_bucket(keys, buckets)
-            counts = np.zeros(len(keys), np.uint32)
-            counts[at] = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in
-                                         sorted(row["replies"], key=lambda r: r["bucket"])])
-            automaton = BackoffAutomaton(ngrams, counts, total, distinct, smoothing)
-            del ngrams, keys, at
-            base = np.log10((counts[:automaton.words] + 1.0) / (total + distinct + 1))
-            ends = np.cumsum(lengths)
-            spans = [tokens[e - n:e] for e, n in zip(ends, lengths)]
-            yield pa.record_batch(
-                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"], pa.bool_()), pa.array(lengths),
-                 pa.array([int(automaton.known[s].sum()) for s in spans], pa.int64()),
-                 pa.array(np.full(len(spans), total, np.int64)),
-                 pa.array([float(base[s].sum()) for s in spans]),
-                 pa.array([automaton.score(s.tolist()) for s in spans])],
-                ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        # An automaton is released before the next chunk's is built.
+        yield from map(score_chunk, single_rows(batches))
 
     gathered = replies.groupBy(F.col("chunk").alias("to")).agg(F.collect_list(F.struct("bucket", "counts")).alias("replies"))
     ready = chunks.join(gathered, F.col("chunk") == F.col("to")).drop("to")

@@ -60,3 +60,17 @@ def test_outlier_alerts_across_restarts_match_full_history(spark, sf0001):
     got = spark_rows(alerts.standing_alerts(spark, f"{work}/state"))
     expected = spark_rows(prices.abnormal_price_moves(spark, sf0001))
     assert got == expected and len(expected) > 0
+
+
+def test_late_bar_rereads_only_its_own_ticker_and_months(spark):
+    """Made-up tickers: one has 30 bars a month, one few; a late bar needs the 20 rows before it."""
+    counts = spark.createDataFrame(
+        [("BUSY", m, 30) for m in (202401, 202402, 202403, 202404)] + [("RARE", 202401, 3), ("RARE", 202403, 2)],
+        "ticker string, bar_month int, n long")
+    late = spark.sql("""
+        SELECT * FROM VALUES ('BUSY', TIMESTAMP_NTZ'2024-03-05'), ('BUSY', TIMESTAMP_NTZ'2024-04-02'),
+          ('RARE', TIMESTAMP_NTZ'2024-04-01'), ('NEW', TIMESTAMP_NTZ'2024-04-01'), ('BUSY', NULL),
+          (NULL, NULL) AS t(ticker, date)""")
+    found = {r.series: (r.since and r.since.month, r.read_from)
+             for r in alerts.series_to_refresh(counts, late).collect()}
+    assert found == {"BUSY": (3, 202402), "RARE": (4, 202401), "NEW": (4, 202404), None: (None, alerts.UNDATED)}

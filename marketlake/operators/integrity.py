@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import shared_dir
+
 ASSET_CLASSES = ("Equities", "Fixed Income", "Cash")
 SECTORS = ("Consumer Electronics", "Energy", "Entertainment", "Financials", "Healthcare", "Technology")
 
@@ -206,13 +208,21 @@ def assign_keys(new_tickers: DataFrame, assets: DataFrame) -> DataFrame:
     """Existing assets (is_new false) plus one new asset per new ticker (is_new true).
 
     New tickers are numbered after the largest existing asset_id in ascending code-point order
-    (Spark compares strings by their UTF-8 bytes, which orders by code point). Only the new
-    tickers, a small set of distinct names, pass through the global numbering window.
+    (Spark compares strings by their UTF-8 bytes, which orders by code point). Ranges of tickers are
+    numbered in parallel; one count per range gives each its first number.
     """
     known = assets.select("ticker").distinct()
     fresh = new_tickers.filter(F.col("ticker").isNotNull()).select("ticker").distinct().join(known, "ticker", "left_anti")
     base = assets.select(F.coalesce(F.max("asset_id"), F.lit(0))).scalar()
-    numbered = fresh.withColumn("asset_id", (base + F.row_number().over(Window.orderBy("ticker"))).cast("long"))
+    shared_dir(assets.sparkSession)
+    # Materialised, so that the counts and the numbering see the same ranges.
+    ranges = fresh.repartitionByRange("ticker").withColumn("part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = ranges.groupBy("part").agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy("ticker"))
+    numbered = ranges.withColumn("number", within).join(F.broadcast(firsts), "part").withColumn(
+        "asset_id", (base + F.col("earlier") + F.col("number")).cast("long"))
     return assets.select(F.col("asset_id").cast("long"), "ticker", F.lit(False).alias("is_new")).unionByName(
         numbered.select("asset_id", "ticker", F.lit(True).alias("is_new"))
     )

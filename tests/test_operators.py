@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import cleaning, holdings, income, performance, returns, validation
+from marketlake.operators import integrity, cleaning, holdings, income, performance, returns, validation
 from marketlake.operators.series import over_bar_series, series_window
 
 T0 = dt.datetime(2024, 1, 2, 18, 0, tzinfo=dt.timezone.utc)
@@ -262,3 +262,12 @@ def test_recent_rows_path_equals_full_history(spark):
     assert sorted(map(tuple, recent.select(*key).collect()), key=str) == sorted(
         map(tuple, full.select(*key).collect()), key=str
     )
+
+
+def test_new_tickers_are_numbered_in_order_across_partitions(spark):
+    assets = spark.createDataFrame([(7, "KNOWN")], "asset_id long, ticker string")
+    seen = spark.range(500).selectExpr("concat('T', id % 300) AS ticker").unionByName(assets.select("ticker"))
+    found = integrity.assign_keys(seen, assets).filter("is_new").orderBy("ticker").collect()
+    assert [r.ticker for r in found] == sorted(f"T{i}" for i in range(300))
+    assert [r.asset_id for r in found] == list(range(8, 308))
+    assert integrity.assign_keys(seen.limit(0), assets).count() == 1

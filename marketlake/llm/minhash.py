@@ -89,12 +89,15 @@ def as_hex(packed: Column) -> Column:
     return F.lower(F.array_join(F.transform(packed, lambda w: F.lpad(F.hex(w), 16, "0")), ""))
 
 
-def next_ids(ids: DataFrame) -> DataFrame:
+def next_ids(ids: DataFrame, work_dir: str) -> DataFrame:
     """(id, next_id) of the distinct ids in ``ids``, descending; the smallest is followed by the largest.
 
-    Ranges of ids are ordered in parallel; only one row per range is ordered in one place.
+    Ranges of ids are ordered in parallel; only one row per range is ordered in one place. The ranges
+    are written to ``work_dir``, so that both steps see the same ones even if an executor is lost.
     """
-    ranges = ids.distinct().repartitionByRange(F.col("id").desc()).withColumn("part", F.spark_partition_id())
+    ids.distinct().repartitionByRange(F.col("id").desc()).withColumn("part", F.spark_partition_id()).write.parquet(
+        f"{work_dir}/ranges")
+    ranges = ids.sparkSession.read.schema("id long, part int").parquet(f"{work_dir}/ranges")
     inside = Window.partitionBy("part").orderBy(F.col("id").desc())
     linked = ranges.withColumn("follower", F.lead("id").over(inside))
     tops = ranges.groupBy("part").agg(F.max("id").alias("top"))
@@ -119,7 +122,7 @@ def compare_edits(docs: DataFrame, work_dir: str, id_column: str = "doc_id", tex
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     # Made before the shuffle that both joins below share, so each text is fingerprinted once.
     rows = texts.withColumn("fingerprint", fingerprint(F.col("text")))
-    next_ids(texts.select("id")).write.parquet(f"{work_dir}/order")
+    next_ids(texts.select("id"), work_dir).write.parquet(f"{work_dir}/order")
     order = spark.read.schema("id long, next_id long").parquet(f"{work_dir}/order")
     third = lambda text: F.floor(F.length(text) / 3).cast("int")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import integrity, cleaning, holdings, income, performance, returns, validation
+from marketlake.operators import cleaning, holdings, income, integrity, performance, returns, validation
 from marketlake.operators.series import over_bar_series, series_window
 
 T0 = dt.datetime(2024, 1, 2, 18, 0, tzinfo=dt.timezone.utc)

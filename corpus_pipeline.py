@@ -16,6 +16,8 @@ from marketlake.llm import bpe, mixing, simhash, toxicity
 from marketlake.session import new_work_dir
 from marketlake.sources import Tables
 
+MIX_ORDER = ["mix_slot", "mix_offset"]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
@@ -30,14 +32,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, laid out in the order of the mixture."""
-    return mixing.mix_sources(docs).orderBy("mix_slot", "mix_offset").select(*docs.columns)
+    """All documents with their place in the mixture, which is the order of mix_slot and mix_offset.
+
+    The files are written in that order too, but Spark may read them in another.
+    """
+    return mixing.mix_sources(docs).drop("mix_weight").orderBy(*MIX_ORDER)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every document, in the same order."""
-    return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).withColumn(
-        "n_tokens", F.floor(F.octet_length("token_ids") / 4))
+    """The token ids of every document, with its place in the mixture."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return bpe.encode_texts(docs, path, keep=MIX_ORDER).withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4))
 
 
 STAGES = [
@@ -49,7 +54,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder and return the last one's result."""
+    """Apply all stages to the documents of a folder and return the last one's result.
+
+    Sort it by ``mix_slot`` and ``mix_offset`` to get the documents in the order of the mixture.
+    """
     work = new_work_dir(spark, "pipeline")
     docs = Tables(spark, tables_dir).read("documents")
     for number, (_, stage) in enumerate(STAGES):

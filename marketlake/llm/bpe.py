@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -163,16 +163,16 @@ def share_file(docs: DataFrame, path: str):
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
-                 decode: bool = False) -> DataFrame:
+                 decode: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Encode whole texts: (id, token_ids), ids packed as little-endian unsigned 32-bit integers.
 
     One row comes out per row that goes in, repeated rows and null ids included. Null and empty
-    texts have no tokens. Other columns are not carried along. Characters newer than the Unicode
-    tables of the ``regex`` package count as symbols, not letters, when words are split.
+    texts have no tokens. Of the other columns, those in ``keep`` follow. Characters newer than the
+    Unicode tables of the ``regex`` package count as symbols, not letters, when words are split.
     With ``decode``, the ids are decoded again in the same pass and ``decoded_text`` is added.
     """
     definition = share_file(docs, tokenizer_file)
-    names = ["id", "token_ids"] + ["decoded_text"] * decode
+    names = ["id", "token_ids"] + ["decoded_text"] * decode + [*keep]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition.value)
@@ -181,11 +181,12 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
             columns = [batch.column("id"), pa.array(packed, pa.binary())]
             if decode:
                 columns.append(pa.array([tokenizer.decode(p) for p in packed], pa.string()))
-            yield pa.record_batch(columns, names)
+            yield pa.record_batch(columns + [batch.column(c) for c in keep], names)
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), *keep)
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, token_ids binary" + ", decoded_text string" * decode
+    schema += "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
     return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 

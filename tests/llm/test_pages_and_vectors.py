@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -53,6 +54,22 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert page_text.main_text(lines[0], lines[1]) == "First story"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<main class='has-sidebar'><p>Story</p></main>", "Story"),
+    ("<main class='sidebar'><p>Story</p></main>", "Story"),
+    ("<article class='post ad-free'><p>Story</p></article>", "Story"),
+    ("<div class='no-sidebar'><article><p>Story</p></article></div>", "Story"),
+    ("<div class='wide sidebar'><p>Links</p><article><p>Story</p></article><p>Links</p></div>", "Story"),
+    ("<form><header id='banner'><span class='ad'>Buy</span><main>Story</main></header></form>", "Story"),
+    ("<article><p>Story</p><section id='related-work'><h2 id='notice'>Work</h2></section></article>", "Story\nWork"),
+    ("<article><p>Story</p><section id='related'>Work</section><div class='big ad'>Buy</div></article>", "Story\nWork"),
+    ("<article>Story <span class='ad'>Buy <b>now</b></span> goes on<form>Mail</form><div class='share'>Share", "Story\ngoes on"),
+    ("<aside><article>Teaser</article></aside><div class='ad'>Buy</div><p>Story</p>", "Story"),
+])
+def test_layout_names_do_not_hide_articles(page, text):
+    assert page_text.main_text(page_text.PageLines(page).lines, []) == text
+
+
 @settings(max_examples=80, deadline=None)
 @given(st.lists(st.sampled_from("abc"), max_size=12), st.lists(st.sampled_from("abc"), max_size=12))
 def test_shared_lines_are_a_longest_common_subsequence(a, b):

@@ -23,6 +23,7 @@ from marketlake.llm.batches import text_slices, texts
 THRESHOLD = 0.7
 TRAINING_DOCS = 6_000
 TRAINING_CHARS = 24_000_000
+TRAINING_TEXT_CHARS = 200_000
 MIN_EVIDENCE = 12.0
 STEPS = 400
 L2 = 0.01
@@ -125,24 +126,27 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out_fold: int = 1, max_docs: int = TRAINING_DOCS,
-          max_chars: int = TRAINING_CHARS, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "toxic") -> SentenceModel:
+          max_chars: int = TRAINING_CHARS, max_text_chars: int = TRAINING_TEXT_CHARS, id_column: str = "doc_id",
+          text_column: str = "text", label_column: str = "toxic") -> SentenceModel:
     """Fit on a sample of the labelled rows outside the held-out fold, taken in the order of a hash of the id.
 
-    The sample has at most ``max_docs`` documents and ``max_chars`` characters of whole texts. Rows
+    The sample has at most ``max_docs`` documents and ``max_chars`` characters of whole texts. Texts of
+    over ``max_text_chars`` characters are passed over, so that a few huge ones can't use it up. Rows
     without a label are left out; of a repeated id's labels the highest counts.
     """
     marks = labels.filter(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).groupBy(
         F.col(id_column).alias("_id")).agg(F.max(label_column).cast("int").alias("_label"))
     chosen = marks.filter(~in_fold(F.col("_id"), folds, held_out_fold)).withColumn("_order", F.xxhash64("_id"))
-    lengths = docs.select(F.col(id_column).alias("_d"), F.length(text_column).alias("_n"))
+    length = F.coalesce(F.length(text_column), F.lit(0))
+    usable = docs.filter(length <= min(max_text_chars, max_chars))
+    lengths = usable.select(F.col(id_column).alias("_d"), length.alias("_n"))
     sizes = chosen.join(lengths, F.col("_id") == F.col("_d")).select("_order", "_n").orderBy("_order").limit(max_docs).collect()
-    chars = np.cumsum([n or 0 for _, n in sizes])
+    chars = np.cumsum([n for _, n in sizes])
     taken = int(np.searchsorted(chars, max_chars, side="right"))
     if not taken:
         return fit([], [])
     sample = chosen.filter(F.col("_order") <= sizes[taken - 1][0])
-    rows = docs.select(F.col(id_column).alias("_d"), F.col(text_column).alias("_text")).join(
+    rows = usable.select(F.col(id_column).alias("_d"), F.col(text_column).alias("_text")).join(
         F.broadcast(sample), F.col("_id") == F.col("_d")).select("_text", "_label").toArrow()
     return fit([t or "" for t in rows.column(0).to_pylist()], rows.column(1).to_pylist())
 

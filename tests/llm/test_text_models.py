@@ -76,6 +76,17 @@ def test_toxicity_learns_sentences_from_document_labels(spark):
     assert toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int")).weights == {}
 
 
+def test_toxicity_training_passes_over_huge_texts(spark):
+    rng = random.Random(4)
+    texts = [sentence(rng) + (" you grubwort." if i % 4 == 0 else "") for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    first = labels.filter(~toxicity.in_fold(F.col("doc_id"), 3, 1)).orderBy(F.xxhash64("doc_id")).first()["doc_id"]
+    texts[first] = "word " * 5_000_000
+    model = toxicity.train(frame(spark, texts), labels)
+    assert "grubwort" in model.weights
+    assert toxicity.train(frame(spark, texts), labels, max_chars=20_000).weights == model.weights
+
+
 def test_golay_keys_meet_for_every_single_bit_change():
     rng = np.random.default_rng(3)
     words = rng.integers(0, 1 << 64, 300, dtype=np.uint64)

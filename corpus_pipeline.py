@@ -25,10 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
-    groups = simhash.near_duplicates(docs, new_work_dir(spark, "pipeline-simhash"))
-    copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    """One row of each group of near duplicates: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, as ids may repeat or be missing.
+    """
+    work = new_work_dir(spark, "pipeline-simhash")
+    docs.withColumn("row_no", F.monotonically_increasing_id()).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    groups = simhash.near_duplicates(rows, work, id_column="row_no").join(rows.select("row_no", "doc_id"), "row_no")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_no"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_no")
+    return rows.join(kept, "row_no", "left_semi").drop("row_no")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

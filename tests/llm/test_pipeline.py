@@ -10,6 +10,15 @@ import corpus_pipeline
 from marketlake.llm import mixing
 
 
+def test_one_row_stays_of_each_group_of_copies(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in ("stone", "river", "cloud"))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(1, a), (2, b), (None, c)} and kept.count() == 3
+
+
 def test_tokens_keep_their_place_in_the_mixture(spark, tmp_path):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")

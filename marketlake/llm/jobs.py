@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import (bpe, language_model, minhash, mixing, page_text, simhash, token_files, toxicity,
-                            vector_search, warc)
+from marketlake.llm import (bpe, language_model, minhash, mixing, packing, page_text, resampling, simhash, token_files,
+                            toxicity, vector_codes, vector_search, warc)
 from marketlake.session import new_work_dir
 from marketlake.sources import Tables
 
@@ -87,3 +87,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_documents(docs, toxicity.train(docs, tables.read("labels")))
     return scored.select("doc_id", toxicity.in_fold(F.col("doc_id"), 3, 1).alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "toxic_sentences")
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents by how much their wording resembles the benchmark's."""
+    tables = Tables(spark, tables_dir)
+    return resampling.resample(tables.read("documents"), tables.read("benchmark"), new_work_dir(spark, "resample"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in training sequences of 4,096 tokens."""
+    docs = Tables(spark, tables_dir).read("documents")
+    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), new_work_dir(spark, "packing"), end_id=1)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short codes of all vectors, with the distance that they leave."""
+    return vector_codes.encode_vectors(Tables(spark, tables_dir).read("embeddings"), new_work_dir(spark, "vector-codes"))

@@ -7,13 +7,15 @@ frame. Spark commits the files, so a lost executor or a repeated task leaves no
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,18 @@ from marketlake.llm.bpe import share_file
 
 BLOCK_TOKENS = 1 << 18
 CACHE_ENTRIES = 400_000
-CLOSING_MARKS = frozenset(".,;:!?")
+CLOSING_MARKS = ".,;:!?"
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, marks to the library
+# ASCII characters by kind: white space, letters and digits "a", separators "?", all others ".".
+CHARACTER_KINDS = bytes(
+    ord("?") if chr(c) in SEPARATORS else ord("a") if chr(c).isalnum() or chr(c).isspace() else ord(".")
+    for c in range(128)) + bytes(128)
+# Byte-level vocabularies write a byte as its Latin-1 character where that is visible, else as one from 256 on.
+HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(HIDDEN_BYTES) if byte != 0x20}
+LAST_KNOWN = "\uffff"  # Python knows letters beyond it that the library takes for marks
+MARKS = re.compile(r"(?:[^\w\s]|_)+")
+NEIGHBOURING_MARKS = re.compile(r"(?:[^\w\s]|_){2}|[\U00010000-\U0010ffff]")
 BLOCK_SCHEMA = ("shard int, first_token long, doc_ids array<long>, lengths array<long>, "
                 "frame_offsets array<long>, escapes array<decimal(20,0)>, words binary")
 
@@ -33,43 +46,101 @@ class CachedEncoder:
     """The tokenizers library's encoder with a memory of the words it has met.
 
     Valid for lower-casing tokenizers whose tokens hold either letters or marks and no white space:
-    each run of other characters is then encoded on its own, and equal runs give equal ids.
+    each run of other characters is then encoded on its own, and equal runs give equal ids. New words
+    are normalised together, and those of letters alone are encoded in one call: the last token of
+    each carries the vocabulary's end-of-word suffix, which tells where the next word begins.
     """
 
     def __init__(self, definition: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        plain = json.loads(definition) | {"normalizer": None, "added_tokens": []}
+        self.letters = Tokenizer.from_str(json.dumps(plain))
+        self.letters.pre_tokenizer = WhitespaceSplit()
+        suffix, vocabulary = plain["model"]["end_of_word_suffix"], plain["model"]["vocab"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.cache: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        # Python splits text at these control characters, the library does not.
-        self.unusual = regex.compile("[\x1c-\x1f]")
 
     def _library(self, values: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(values, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _learn(self, new: list[str]) -> None:
-        """Remember words. Case and one closing mark don't change how the letters of an ASCII word split."""
-        plain = {}
-        for word in new:
-            core, mark = (word[:-1], word[-1]) if word[-1] in CLOSING_MARKS and word[-2:-1].isalpha() else (word, "")
-            plain[word] = (core.lower() if core.isascii() and "<|" not in core else core, mark)
-        unknown = list({part for parts in plain.values() for part in parts if part and part not in self.parts})
-        self.parts.update(zip(unknown, self._library(unknown)))
-        known = self.parts
-        for word, (core, mark) in plain.items():
-            self.cache[word] = known[core] + known[mark] if mark else known[core]
+    def _learn_letters(self, words: list[str]) -> None:
+        text = " ".join(words)
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = np.array(self.letters.encode(text, add_special_tokens=False).ids, "<u4")
+        ends, data = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist(), ids.tobytes()
+        self.cache.update(zip(words, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember words. A closing mark after a letter, as normalised, is a token of its own."""
+        cache, letters = self.cache, {w for w in new if w.isascii() and w.isalpha() and w.islower()}
+        new = list(new - letters)
+        normalised = self.tokenizer.normalizer.normalize_str(" ".join(new)).split(" ") if new else []
+        marked, other = [], [m for m in CLOSING_MARKS if m not in cache]
+        for word, core in zip(new, normalised, strict=True):
+            mark = ""
+            if core[-1] in CLOSING_MARKS:
+                core, mark = core[:-1], core[-1]
+            if core.isalpha() and max(core) <= LAST_KNOWN:
+                marked.append((word, core, mark))
+                if core not in cache:
+                    letters.add(core)
+            else:
+                other.append(word)
+        cache[""] = b""
+        cache.update(zip(other, self._library(other)))
+        ascii_words = [w for w in letters if w.isascii()]
+        for words in (ascii_words, list(letters.difference(ascii_words))):
+            if words:
+                self._learn_letters(words)
+        for word, core, mark in marked:
+            cache[word] = cache[core] + cache[mark]
+
+    @staticmethod
+    def _words(text: str) -> list[str] | None:
+        """The text's words, or None where Python splits text at other characters than the library.
+
+        Text is lower-cased here where that equals the library's normal form. Marks then become words of
+        their own, neighbouring ones together, so that fewer different words are left.
+        """
+        if text.isascii():
+            kinds = text.encode().translate(CHARACTER_KINDS)
+            if b"?" in kinds:
+                return None
+            lower, single = text.lower(), b".." not in kinds
+        else:
+            if any(c in text for c in SEPARATORS):
+                return None
+            # Python alone writes a capital sigma in two ways.
+            lower = text.lower() if "\u03a3" not in text and is_normalized("NFC", text) else None
+            if lower is None or not is_normalized("NFC", lower):
+                return text.split()
+            single = not NEIGHBOURING_MARKS.search(lower)
+        if single:
+            for mark in CLOSING_MARKS:
+                lower = lower.replace(mark, f" {mark} ")
+        elif "'" in lower or "<|" in lower or max(lower) > LAST_KNOWN:  # 's and the like are tokens, and so may be <|...|>
+            return text.split()
+        else:
+            lower = MARKS.sub(r" \g<0> ", lower)
+        return lower.split()
 
     def encode(self, values: list[str]) -> list[bytes]:
         """Packed little-endian unsigned 32-bit ids of each text."""
-        split = [None if self.unusual.search(v) else v.split() for v in values]
-        if max(len(self.cache), len(self.parts)) > CACHE_ENTRIES:
-            self.cache, self.parts = {}, {}
-        self._learn(list({w for words in split if words for w in words}.difference(self.cache)))
+        split = [self._words(v) for v in values]
+        if len(self.cache) > CACHE_ENTRIES:
+            self.cache = {}
+        new = set().union(*filter(None, split)).difference(self.cache)
+        if new:
+            self._learn(new)
         get = self.cache.__getitem__
         return [self._library([v])[0] if words is None else b"".join(map(get, words))
                 for v, words in zip(values, split)]

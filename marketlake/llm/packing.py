@@ -73,17 +73,18 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int =
     Only documents of more than ``size`` tokens have several pieces; all but their last are full.
     """
     definition = share_file(docs, tokenizer_file)
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(definition.value)
         for batch in text_slices(batches, "text", 2 << 20):
-            rows = []
-            for doc_id, tokens in zip(batch.column("id").to_pylist(), encoder.encode(texts(batch, "text"))):
-                tokens += end
-                for piece, start in enumerate(range(0, len(tokens), 4 * size)):
-                    part = tokens[start:start + 4 * size]
-                    rows.append((doc_id, piece, start // 4, len(part) // 4, crc32(part)))
+            tokens, lengths = encoder.encode(texts(batch, "text"), end_id)
+            data, end, rows = memoryview(tokens.tobytes()), 0, []
+            for doc_id, length in zip(batch.column("id").to_pylist(), lengths.tolist()):
+                begin, end = end, end + length
+                for piece, start in enumerate(range(0, length, size)):
+                    stop = min(start + size, length)
+                    crc = crc32(data[4 * (begin + start):4 * (begin + stop)])
+                    rows.append((doc_id, piece, start, stop - start, crc))
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.record_batch([pa.array(v, k) for v, k in zip(zip(*rows), kinds)],
                                   ["id", "piece", "start", "length", "ids_crc32"])

@@ -16,6 +16,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,20 +25,19 @@ from marketlake.llm import simple8b
 from marketlake.llm.batches import single_rows, text_slices, texts
 from marketlake.llm.bpe import share_file
 
-BLOCK_TOKENS = 1 << 18
-CACHE_ENTRIES = 400_000
+BLOCK_BYTES = 2 << 20  # of text; a longer document is a block of its own
+CACHE_ENTRIES = 800_000
 CLOSING_MARKS = ".,;:!?"
-SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, marks to the library
-# ASCII characters by kind: white space, letters and digits "a", separators "?", all others ".".
-CHARACTER_KINDS = bytes(
-    ord("?") if chr(c) in SEPARATORS else ord("a") if chr(c).isalnum() or chr(c).isspace() else ord(".")
-    for c in range(128)) + bytes(128)
+# White space other than the space itself, ASCII first. Python adds four control characters, the library doesn't.
+SPACES = "\t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+# ASCII characters by kind: letters, digits and the space "a", all others ".".
+CHARACTER_KINDS = bytes(ord("a") if chr(c).isalnum() or c == 0x20 else ord(".") for c in range(128)) + bytes(128)
 # Byte-level vocabularies write a byte as its Latin-1 character where that is visible, else as one from 256 on.
 HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(HIDDEN_BYTES) if byte != 0x20}
 LAST_KNOWN = "\uffff"  # Python knows letters beyond it that the library takes for marks
-MARKS = re.compile(r"(?:[^\w\s]|_)+")
-NEIGHBOURING_MARKS = re.compile(r"(?:[^\w\s]|_){2}|[\U00010000-\U0010ffff]")
+MARKS = re.compile(r"(?:[^\w ]|_)+")
+NEIGHBOURING_MARKS = re.compile(r"(?:[^\w ]|_){2}|[\U00010000-\U0010ffff]")
 BLOCK_SCHEMA = ("shard int, first_token long, doc_ids array<long>, lengths array<long>, "
                 "frame_offsets array<long>, escapes array<decimal(20,0)>, words binary")
 
@@ -65,7 +65,7 @@ class CachedEncoder:
         suffix, vocabulary = plain["model"]["end_of_word_suffix"], plain["model"]["vocab"]
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[str, bytes] = {"": b""}
 
     def _library(self, values: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(values, add_special_tokens=False)
@@ -95,7 +95,6 @@ class CachedEncoder:
                     letters.add(core)
             else:
                 other.append(word)
-        cache[""] = b""
         cache.update(zip(other, self._library(other)))
         ascii_words = [w for w in letters if w.isascii()]
         for words in (ascii_words, list(letters.difference(ascii_words))):
@@ -105,45 +104,49 @@ class CachedEncoder:
             cache[word] = cache[core] + cache[mark]
 
     @staticmethod
-    def _words(text: str) -> list[str] | None:
-        """The text's words, or None where Python splits text at other characters than the library.
+    def _spaced(text: str) -> str:
+        """The text with one space between words.
 
-        Text is lower-cased here where that equals the library's normal form. Marks then become words of
+        It is lower-cased here where that equals the library's normal form. Marks then become words of
         their own, neighbouring ones together, so that fewer different words are left.
         """
         if text.isascii():
-            kinds = text.encode().translate(CHARACTER_KINDS)
-            if b"?" in kinds:
-                return None
-            lower, single = text.lower(), b".." not in kinds
+            for space in SPACES[:5]:
+                text = text.replace(space, " ")
+            lower, single = text.lower(), b".." not in text.encode().translate(CHARACTER_KINDS)
         else:
-            if any(c in text for c in SEPARATORS):
-                return None
+            for space in SPACES:
+                text = text.replace(space, " ")
             # Python alone writes a capital sigma in two ways.
             lower = text.lower() if "\u03a3" not in text and is_normalized("NFC", text) else None
             if lower is None or not is_normalized("NFC", lower):
-                return text.split()
+                return text
             single = not NEIGHBOURING_MARKS.search(lower)
         if single:
             for mark in CLOSING_MARKS:
                 lower = lower.replace(mark, f" {mark} ")
-        elif "'" in lower or "<|" in lower or max(lower) > LAST_KNOWN:  # 's and the like are tokens, and so may be <|...|>
-            return text.split()
-        else:
-            lower = MARKS.sub(r" \g<0> ", lower)
-        return lower.split()
-
-    def encode(self, values: list[str]) -> list[bytes]:
-        """Packed little-endian unsigned 32-bit ids of each text."""
-        split = [self._words(v) for v in values]
+            return lower
+        # 's and the like are tokens, and so may be <|...|>.
+        if "'" in lower or "<|" in lower or max(lower) > LAST_KNOWN:
+            return text
+        return MARKS.sub(r" \g<0> ", lower)
+
+    def encode(self, values: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, each with ``end_id`` at its end, and how many each has."""
+        split = pc.split_pattern(pa.array([self._spaced(v) for v in values], pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.cache) > CACHE_ENTRIES:
-            self.cache = {}
-        new = set().union(*filter(None, split)).difference(self.cache)
+            self.cache = {"": b""}
+        new = set(words).difference(self.cache)
         if new:
             self._learn(new)
-        get = self.cache.__getitem__
-        return [self._library([v])[0] if words is None else b"".join(map(get, words))
-                for v, words in zip(values, split)]
+        # Arrow lays out every word's ids in the order of the texts.
+        found = pa.array([self.cache[w] for w in words], pa.binary()).take(coded.indices)
+        ends = np.frombuffer(found.buffers()[1] or bytes(4), np.int32)[:len(found) + 1] // 4
+        tokens = np.frombuffer(found.buffers()[2] or b"", "<u4")[:ends[-1]]
+        text_ends = ends[split.offsets.to_numpy()]
+        return np.insert(tokens, text_ends[1:], end_id), np.diff(text_ends).astype(np.int64) + 1
 
 
 _encoders: dict[bytes, CachedEncoder] = {}
@@ -164,7 +167,6 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     empty texts hold the end id alone. Other columns are ignored. ``path`` must not exist yet.
     """
     definition = share_file(docs, tokenizer_file)
-    end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(definition.value)
@@ -172,25 +174,12 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         schema = pa.schema([("shard", pa.int32()), ("first_token", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                             ("lengths", pa.list_(pa.int64())), ("frame_offsets", pa.list_(pa.int64())),
                             ("escapes", pa.list_(pa.decimal128(20, 0))), ("words", pa.binary())])
-        ids: list = []
-        packed: list[bytes] = []
-
-        def block() -> pa.RecordBatch:
-            words, offsets, raw = simple8b.pack(np.frombuffer(b"".join(packed), "<u4"))
-            row = [[shard], [written], [ids], [[len(p) // 4 for p in packed]], [offsets], [raw], [words]]
-            return pa.record_batch([pa.array(v, f.type) for v, f in zip(row, schema)], schema=schema)
-
-        size = 0
-        for batch in text_slices(batches, "text", 2 << 20):
-            for doc_id, tokens in zip(batch.column("id").to_pylist(), encoder.encode(texts(batch, "text"))):
-                ids.append(doc_id)
-                packed.append(tokens + end)
-                size += len(tokens) // 4 + 1
-                if size >= BLOCK_TOKENS:
-                    yield block()
-                    written, size, ids, packed = written + size, 0, [], []
-        if ids:
-            yield block()
+        for batch in text_slices(batches, "text", BLOCK_BYTES):
+            tokens, lengths = encoder.encode(texts(batch, "text"), end_id)
+            words, offsets, raw = simple8b.pack(tokens)
+            row = [[shard], [written], [batch.column("id").to_pylist()], [lengths], [offsets], [raw], [words]]
+            yield pa.record_batch([pa.array(v, f.type) for v, f in zip(row, schema)], schema=schema)
+            written += len(tokens)
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 
@@ -17,6 +18,7 @@ TEXTS = [None, "", "Hello  world, it's\n\n 42 days ", "naïve Ünïcode 　 <|e
          "same", "same", " \t\x1c mixed \r\n  spaces", "日本語 text"]
 
 
+@functools.cache
 def tokenizer(name):
     library = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -26,6 +28,22 @@ def tokenizer(name):
     return path, found
 
 
+LETTERS = ["a", "B", "é", "É", "İ", "i\u0307", "\u0958", "\u0915", "\u093e", "ß", "Σ", "ς", "'s", "'", ".", ",", "!", "-", "_",
+           "<|endoftext|>", "<|", "5", "٣", "½", "T\u0308", "\u1100", "\u1161", "日", "\u0301", "\x1c", "\x00", "\x85", "\u3000",
+           "\t", "\n", "  ", "😀", "BELEDİYESİ."]
+
+
+@given(st.lists(st.lists(st.sampled_from(LETTERS), max_size=12).map("".join), min_size=1, max_size=5))
+@settings(max_examples=300, deadline=None)
+def test_remembered_words_have_the_library_s_ids(values):
+    path, library = tokenizer("word_bpe_49k.json")
+    with open(path, "rb") as file:
+        ids, lengths = token_files.load_encoder(file.read()).encode(values, end_id=7)
+    expected = [[*e.ids, 7] for e in library.encode_batch(values, add_special_tokens=False)]
+    assert lengths.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)]

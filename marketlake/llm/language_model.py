@@ -33,8 +33,8 @@ from marketlake.llm.batches import single_rows, text_slices, texts
 
 ORDER = 2
 SMOOTHING = 1.0
-CHUNK_CHARS = 8 << 20
-BUCKET_NGRAMS = 2_000_000
+CHUNK_CHARS = 4 << 20
+BUCKET_NGRAMS = 1_000_000
 END = b"\n"  # no word holds white space
 
 CHUNK_SCHEMA = ("chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, "
@@ -51,6 +51,17 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split()
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """A byte per count; those of 255 and more follow in 64 bits each."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype(np.int64).tobytes()
+
+
+def unpack_counts(packed: bytes, n: int) -> np.ndarray:
+    counts = np.frombuffer(packed, np.uint8, n).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(packed[n:], np.int64)
+    return counts
+
+
 class Ngrams:
     """The n-grams of a chunk's token sequence, as nodes: each has a prefix, a last word and a suffix.
 
@@ -204,7 +215,7 @@ def score_documents(docs: DataFrame, work_dir: str, folds: int = 7, held_out_fol
         for row in single_rows(batches):
             ngrams, _, lengths = _read_ngrams(row, order)
             keys = ngrams.keys()
-            counts = ngrams.counts(np.repeat(~np.array(row["held_out"], bool), lengths)).astype(np.uint32)
+            counts = ngrams.counts(np.repeat(~np.array(row["held_out"], bool), lengths)).astype(np.int64)
             single = np.arange(len(keys)) < len(ngrams.levels[0][3])
             at, starts = _by_bucket(keys, buckets)
             parts = [at[a:b] for a, b in zip(starts, starts[1:])]
@@ -212,24 +223,24 @@ def score_documents(docs: DataFrame, work_dir: str, folds: int = 7, held_out_fol
             yield pa.record_batch(
                 [pa.array(np.full(len(used), row["chunk"])), pa.array(used, pa.int32()),
                  pa.array([keys[parts[b]].tobytes() for b in used], pa.binary()),
-                 pa.array([counts[parts[b]].tobytes() for b in used], pa.binary()),
+                 pa.array([pack_counts(counts[parts[b]]) for b in used], pa.binary()),
                  pa.array([np.packbits(single[parts[b]]).tobytes() for b in used], pa.binary())],
                 ["chunk", "bucket", "keys", "counts", "single"])
 
     def answer(frame: pd.DataFrame) -> pd.DataFrame:
         keys = np.concatenate([np.frombuffer(k, np.uint64) for k in frame["keys"]])
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in frame["counts"]])
         sizes = [len(k) // 8 for k in frame["keys"]]
+        counts = np.concatenate([unpack_counts(c, n) for c, n in zip(frame["counts"], sizes)])
         single = np.concatenate([np.unpackbits(np.frombuffer(s, np.uint8), count=n)
                                  for s, n in zip(frame["single"], sizes)]).astype(bool)
         _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        sums = np.bincount(inverse, weights=counts)
+        sums = np.bincount(inverse, weights=counts).astype(np.int64)  # exact below 2**53
         known_words = sums[single[first]]
         ends = np.cumsum(sizes)
-        replies = sums[inverse].astype(np.uint32)
+        replies = sums[inverse]
         return pd.DataFrame({
             "chunk": frame["chunk"], "bucket": frame["bucket"],
-            "counts": [replies[e - n:e].tobytes() for e, n in zip(ends, sizes)],
+            "counts": [pack_counts(replies[e - n:e]) for e, n in zip(ends, sizes)],
             # The bucket's share of the corpus totals, on one of its rows.
             "tokens": [int(known_words.sum())] + [0] * (len(frame) - 1),
             "distinct": [int((known_words > 0).sum())] + [0] * (len(frame) - 1)})
@@ -243,10 +254,11 @@ def score_documents(docs: DataFrame, work_dir: str, folds: int = 7, held_out_fol
     def score_chunk(row: dict) -> pa.RecordBatch:
         ngrams, tokens, lengths = _read_ngrams(row, order)
         keys = ngrams.keys()
-        at, _ = _by_bucket(keys, buckets)
-        counts = np.zeros(len(keys), np.uint32)
-        counts[at] = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in
-                                     sorted(row["replies"], key=lambda r: r["bucket"])])
+        at, starts = _by_bucket(keys, buckets)
+        counts = np.zeros(len(keys), np.int64)
+        for reply in row["replies"]:
+            part = at[starts[reply["bucket"]]:starts[reply["bucket"] + 1]]
+            counts[part] = unpack_counts(reply["counts"], len(part))
         automaton = BackoffAutomaton(ngrams, counts, total, distinct, smoothing)
         del ngrams, keys, at
         base = np.log10((counts[:automaton.words] + 1.0) / (total + distinct + 1))

@@ -18,55 +18,67 @@ FRAME = 4096
 
 def pack(values: np.ndarray) -> tuple[bytes, list[int], list[int]]:
     """(packed words, word offset of each frame, raw values of the escapes)."""
-    values = np.asarray(values, np.uint64)
     n = len(values)
-    at = np.arange(n)
-    frame_end = np.minimum((at // FRAME + 1) * FRAME, n)
-    best = np.full(n, len(COUNTS) - 1, np.int64)
+    frames = -(-n // FRAME)
+    # Frames side by side with zeros behind them: a word at a frame's end may hold fewer integers.
+    kind = np.min_scalar_type(values.max()) if n else np.uint8
+    held = np.zeros((frames, FRAME + COUNTS.max()), kind)
+    held[:, :FRAME].flat[:n] = values
+    # The bits in use among the next integers, as more and more of them are taken together.
+    bits, taken = held[:, :FRAME].copy(), 1
+    best = np.full((frames, FRAME), len(COUNTS) - 1, np.uint8)
     for selector in range(len(COUNTS) - 2, 0, -1):
-        wide = np.concatenate([[0], np.cumsum(values >> np.uint64(WIDTHS[selector]) != 0)])
-        fits = wide[np.minimum(at + COUNTS[selector], frame_end)] == wide[:-1]
+        while taken < COUNTS[selector]:
+            bits |= held[:, taken:taken + FRAME]
+            taken += 1
+        if WIDTHS[selector] >= 8 * bits.itemsize:
+            best.fill(selector)
+            continue
+        fits = bits < 1 << int(WIDTHS[selector])
         if not fits.any():
             break
-        best[fits] = selector
-    steps, starts, i = np.minimum(COUNTS[best], frame_end - at).tolist(), [], 0
-    while i < n:
-        starts.append(i)
-        i += steps[i]
+        np.copyto(best, selector, where=fits)
+    starts, offsets = [], []
+    for frame in range(frames):
+        offsets.append(len(starts))
+        steps = COUNTS.astype(np.uint8)[best[frame]].tobytes()
+        i, end, base = 0, min(FRAME, n - frame * FRAME), frame * held.shape[1]
+        while i < end:
+            starts.append(base + i)
+            i += steps[i]
     start = np.array(starts, np.int64)
-    chosen = best[start]
-    held = np.minimum(COUNTS[chosen], frame_end[start] - start) if n else start
-    words = chosen.astype(np.uint64) << np.uint64(60)
-    for k in range(held.max(initial=0)):
-        rows = np.flatnonzero(held > k)
-        words[rows] |= values[start[rows] + k] << (k * WIDTHS[chosen[rows]]).astype(np.uint64)
-    large = np.flatnonzero(values[start] >> np.uint64(60))
+    chosen = best[start // held.shape[1], start % held.shape[1]].astype(np.int64)
+    flat, words = held.ravel(), chosen.astype(np.uint64) << np.uint64(60)
+    for selector in np.unique(chosen):
+        rows = np.flatnonzero(chosen == selector)
+        for k in range(COUNTS[selector]):
+            words[rows] |= flat[start[rows] + k].astype(np.uint64) << np.uint64(k * WIDTHS[selector])
+    large = np.flatnonzero(flat[start] >> 60) if flat.dtype == np.uint64 else []
     words[large] = np.arange(len(large), dtype=np.uint64)
-    offsets = np.searchsorted(start, np.arange(0, n, FRAME)).tolist()
-    return words.astype("<u8").tobytes(), offsets, values[start[large]].tolist()
+    return words.astype("<u8").tobytes(), offsets, flat[start[large]].tolist() if len(large) else []
 
 
 def unpack(packed: bytes, offsets: list[int], raw: list[int], n: int, start: int = 0) -> np.ndarray:
     """``n`` values from position ``start`` on."""
     if n <= 0:
         return np.zeros(0, np.uint64)
-    all_words = np.frombuffer(packed, "<u8")
     first, last = start // FRAME, (start + n - 1) // FRAME
-    parts = []
-    for frame in range(first, last + 1):
-        words = all_words[offsets[frame]:offsets[frame + 1] if frame + 1 < len(offsets) else None]
-        selectors = (words >> np.uint64(60)).astype(np.int64)
-        ends = np.cumsum(COUNTS[selectors])
-        out = np.zeros(ends[-1], np.uint64)
-        for selector in np.unique(selectors):
-            rows = np.flatnonzero(selectors == selector)
-            begin = ends[rows] - COUNTS[selector]
-            body = words[rows] & np.uint64((1 << 60) - 1)
-            if selector == 0:
-                out[begin] = np.array(raw, np.uint64)[body.astype(np.int64)]
-                continue
-            mask = np.uint64((1 << int(WIDTHS[selector])) - 1)
-            for k in range(COUNTS[selector]):
-                out[begin + k] = body >> np.uint64(k * WIDTHS[selector]) & mask
-        parts.append(out[:FRAME])
-    return np.concatenate(parts)[start - first * FRAME:][:n]
+    words = np.frombuffer(packed, "<u8")
+    begins = np.array([*offsets, len(words)])[first:last + 2]
+    words = words[begins[0]:begins[-1]]
+    selectors = (words >> np.uint64(60)).astype(np.int64)
+    # Frames are laid out side by side, as in packing, so that what a last word holds too much does no harm.
+    ends = np.concatenate([[0], np.cumsum(COUNTS[selectors])])
+    frame = np.repeat(np.arange(last - first + 1), np.diff(begins))
+    out = np.zeros((last - first + 1, FRAME + COUNTS.max()), np.uint64)
+    place = ends[:-1] - ends[begins[:-1] - begins[0]][frame] + frame * out.shape[1]
+    flat, body = out.reshape(-1), words & np.uint64((1 << 60) - 1)
+    for selector in np.unique(selectors):
+        rows = np.flatnonzero(selectors == selector)
+        if selector == 0:
+            flat[place[rows]] = np.array(raw, np.uint64)[body[rows].astype(np.int64)]
+            continue
+        mask, width = np.uint64((1 << int(WIDTHS[selector])) - 1), int(WIDTHS[selector])
+        for k in range(COUNTS[selector]):
+            flat[place[rows] + k] = body[rows] >> np.uint64(k * width) & mask
+    return out[:, :FRAME].reshape(-1)[start - first * FRAME:][:n]

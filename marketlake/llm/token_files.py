@@ -30,8 +30,8 @@ CACHE_ENTRIES = 800_000
 CLOSING_MARKS = ".,;:!?"
 # White space other than the space itself, ASCII first. Python adds four control characters, the library doesn't.
 SPACES = "\t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-# ASCII characters by kind: letters, digits and the space "a", all others ".".
-CHARACTER_KINDS = bytes(ord("a") if chr(c).isalnum() or c == 0x20 else ord(".") for c in range(128)) + bytes(128)
+# The first 256 characters by kind: letters, digits and the space "a", all others ".".
+CHARACTER_KINDS = bytes(ord("a") if chr(c).isalnum() or c == 0x20 else ord(".") for c in range(256))
 # Byte-level vocabularies write a byte as its Latin-1 character where that is visible, else as one from 256 on.
 HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(HIDDEN_BYTES) if byte != 0x20}
@@ -110,13 +110,12 @@ class CachedEncoder:
         It is lower-cased here where that equals the library's normal form. Marks then become words of
         their own, neighbouring ones together, so that fewer different words are left.
         """
-        if text.isascii():
-            for space in SPACES[:5]:
-                text = text.replace(space, " ")
-            lower, single = text.lower(), b".." not in text.encode().translate(CHARACTER_KINDS)
-        else:
-            for space in SPACES:
-                text = text.replace(space, " ")
+        for space in SPACES:
+            text = text.replace(space, " ")
+        try:
+            kinds = text.encode("latin-1").translate(CHARACTER_KINDS)
+            lower, single = text.lower(), b".." not in kinds
+        except UnicodeEncodeError:
             # Python alone writes a capital sigma in two ways.
             lower = text.lower() if "\u03a3" not in text and is_normalized("NFC", text) else None
             if lower is None or not is_normalized("NFC", lower):

@@ -66,10 +66,10 @@ def any_unparseable() -> Column:
     return F.greatest(*[field_unparseable(c) for c in PARSED_FIELDS])
 
 
-def typed_bars(trimmed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_bars(trimmed: DataFrame, keep: tuple[str, ...] = (), price_texts: bool = False) -> DataFrame:
     """Typed projection of trimmed rows: timestamp date, double values, plus the ``keep`` columns.
 
-    Missing-value tokens and unparseable text become NULL; a missing volume becomes 0.
+    With ``price_texts`` the prices come as text too, for loads that store exact decimals. Missing-value tokens and unparseable text become NULL; a missing volume becomes 0.
     """
     typed = trimmed.select(
         "source_file",
@@ -81,6 +81,7 @@ def typed_bars(trimmed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.when(is_missing_trimmed(F.col("volume")), F.lit(0.0))
         .otherwise(parse_decimal_trimmed(F.col("volume")))
         .alias("volume"),
+        *[F.col(c).alias(text) for c, text in schemas.PRICE_TEXTS.items() if price_texts],
         *keep,
     )
     return computed_once(typed)
@@ -97,9 +98,9 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def clean_prices(feed: DataFrame) -> DataFrame:
+def clean_prices(feed: DataFrame, price_texts: bool = False) -> DataFrame:
     """Normalised bars: one row per landed row that has a close and parses fully."""
-    return typed_bars(trimmed_fields(feed).filter(~close_missing() & ~any_unparseable()))
+    return typed_bars(trimmed_fields(feed).filter(~close_missing() & ~any_unparseable()), price_texts=price_texts)
 
 
 def quarantined_rows(feed: DataFrame) -> DataFrame:

@@ -36,11 +36,13 @@ def is_storable() -> Column:
     return reduce(lambda a, b: a & b, prices, volume)
 
 
-def _stored_values() -> list[Column]:
+def _stored_values(mapped: DataFrame) -> list[Column]:
+    # Text gives the exact decimal; a double holds only 15 of its digits.
+    exact = {c: text if text in mapped.columns else c for c, text in schemas.PRICE_TEXTS.items()}
     return [
         F.col("asset_id").cast("long"),
         F.to_date("date").alias("price_date"),
-        *[F.col(c).try_cast("decimal(18,6)").alias(c) for c in schemas.PRICE_COLUMNS],
+        *[F.col(exact[c]).try_cast("decimal(18,6)").alias(c) for c in schemas.PRICE_COLUMNS],
         F.round("volume").try_cast("long").alias("volume"),
     ]
 
@@ -50,15 +52,16 @@ def load_projection(mapped: DataFrame) -> DataFrame:
 
     Bars with a number that the stored types can't hold are left out; ``is_storable`` finds them.
 
-    Casting a double to a decimal rounds half away from zero, as does ``round``.
+    Prices come from the landed text where the bars carry it. Casting to a decimal rounds half away from
+    zero, as does ``round``.
     """
-    return mapped.filter(is_storable()).select(*_stored_values())
+    return mapped.filter(is_storable()).select(*_stored_values(mapped))
 
 
 def with_lineage(mapped: DataFrame) -> DataFrame:
     """``load_projection`` plus the landed row each stored value came from."""
     return mapped.filter(is_storable()).select(
-        *_stored_values(),
+        *_stored_values(mapped),
         F.col("received_at").alias("src_received_at"),
         F.col("source_file").alias("src_file"),
         F.col("line_no").alias("src_line_no"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import utc_date
-from marketlake.operators import cleaning, mapping, validation
+from marketlake.operators import cleaning, validation
 
 BUCKETS = ["no_close", "quarantined", "invalid", "unmapped", "undated", "loadable"]
 
@@ -15,17 +15,17 @@ def classify_rows(feed: DataFrame, assets: DataFrame) -> DataFrame:
     """Every landed row with its typed values and the first bucket that applies to it.
 
     Buckets, in order: no_close (no close, dropped), quarantined (unparseable text), invalid
-    (fails validation, or holds a number too large for the store), unmapped (NULL ticker or no asset with that exact ticker), undated (no
+    (fails validation), unmapped (NULL ticker or no asset with that exact ticker), undated (no
     date), loadable. ``_matches`` is the number of assets with the row's ticker (a load sends one
     record per match). One scan, one small broadcast join with the asset tickers.
     """
     trimmed = cleaning.trimmed_fields(feed).withColumns(
         {"_no_close": cleaning.close_missing(), "_bad": cleaning.any_unparseable()}
     )
-    typed = cleaning.typed_bars(trimmed, keep=("_no_close", "_bad"))
+    typed = cleaning.typed_bars(trimmed, keep=("_no_close", "_bad"), price_texts=True)
     bars = [F.col(c) for c in ("open", "high", "low", "close", "volume")]
     matches = assets.groupBy("ticker").agg(F.count(F.lit(1)).alias("_matches"))
-    with_valid = typed.withColumn("_valid", validation.is_valid_bar(*bars) & mapping.is_storable()).join(matches, "ticker", "left")
+    with_valid = typed.withColumn("_valid", validation.is_valid_bar(*bars)).join(matches, "ticker", "left")
     bucket = (
         F.when(F.col("_no_close"), F.lit("no_close"))
         .when(F.col("_bad"), F.lit("quarantined"))
@@ -54,7 +54,7 @@ def row_counts() -> list:
         F.count_if(F.col("bucket") == "quarantined").alias("quarantined"),
         F.count_if(F.col("bucket") == "invalid").alias("invalid"),
         F.coalesce(
-            F.sum(F.when(F.col("bucket").isin("undated", "loadable") & F.col("date").isNotNull(),
+            F.sum(F.when(F.col("bucket").isin("undated", "loadable", "oversized") & F.col("date").isNotNull(),
                          F.col("_matches"))),
             F.lit(0),
         ).cast("long").alias("upserted"),

@@ -21,7 +21,7 @@ _VALUES = ["open", "high", "low", "close", "volume"]
 
 def mapped_bars(feed: DataFrame, assets: DataFrame) -> DataFrame:
     """Validated bars with their asset id (the rows a load sends to the store)."""
-    valid = validation.validate_ohlcv(cleaning.clean_prices(feed))
+    valid = validation.validate_ohlcv(cleaning.clean_prices(feed, price_texts=True))
     return mapping.resolve_asset_ids(valid, assets)
 
 

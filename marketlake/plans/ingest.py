@@ -25,32 +25,52 @@ AS_OF_INSTANT = _dt.datetime(2024, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)
 SUMMARY_COLUMNS = ["extracted", "after_cleaning", "quarantined", "invalid", "outliers_flagged",
                    "unmapped_tickers", "upserted", "source_failures"]
 CLEAN_COLUMNS = schemas.CLEAN_BARS.fieldNames()
+LOAD_COLUMNS = [*CLEAN_COLUMNS, *schemas.PRICE_TEXTS.values()]
+REJECTED = ["quarantined", "invalid", "unmapped", "oversized"]
+VALID = ["unmapped", "undated", "loadable", "oversized"]
 
 
 class RejectedRowsError(ValueError):
-    """A strict load found quarantined, invalid or unmapped rows and did not write the store."""
+    """A strict load found rejected rows and did not write the store."""
 
 
 def stage_rows(spark: SparkSession, feed: DataFrame, assets: DataFrame) -> tuple[DataFrame, dict]:
-    """Parse and classify landed rows once, into the shared folder; the typed rows and their counts."""
+    """Parse and classify landed rows once, into the shared folder; the typed rows and their counts.
+
+    Loadable rows with a number that the store's types can't hold get a bucket of their own, ``oversized``.
+    """
     observation = Observation("landed_rows")
     path = f"{new_work_dir(spark, 'landed')}/rows"
     rows = quality.classify_rows(feed, assets).observe(observation, *quality.row_counts())
+    oversized = (F.col("bucket") == "loadable") & ~mapping.is_storable()
+    rows = rows.withColumn("bucket", F.when(oversized, "oversized").otherwise(F.col("bucket")))
     rows.write.partitionBy("bucket").parquet(path)
     return spark.read.schema(rows.schema).parquet(path), observation.get
 
 
+def rejected_rows(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("bucket").isin(*REJECTED)).select(
+        "source_file", "line_no", "received_at", "ticker", "date", "bucket")
+
+
+def merge_loadable(spark: SparkSession, rows: DataFrame, assets: DataFrame, store_path: str) -> None:
+    """Merge the loadable ones among classified rows into the store; the last arrival wins."""
+    loadable = mapping.resolve_asset_ids(rows.filter(F.col("bucket") == "loadable").select(*LOAD_COLUMNS), assets)
+    store.merge_into_store(spark, store_path, store.store_rows(loadable), later_wins=True)
+
+
 def run_price_load(spark: SparkSession, feed: DataFrame, assets: DataFrame, store_path: str,
                    report_dir: str, source_failures: int = 0, strict: bool = False) -> DataFrame:
     """The daily batch load: clean, validate, flag outliers, map tickers and upsert into the store.
 
-    Writes, under ``report_dir``: ``rejects`` (quarantined, invalid and unmapped rows, partitioned
-    by bucket), ``unmapped_tickers`` and ``run_summary`` (appended; written also when the load
+    Writes, under ``report_dir``: ``rejects`` (quarantined, invalid, unmapped and oversized rows, partitioned
+    by bucket), ``skipped_bars`` (whole bars without an asset, which ``backfill_new_assets`` can load later),
+    ``unmapped_tickers`` and ``run_summary`` (appended; written also when the load
     fails, with status 'failed' and the counts known by then). Bars are merged into the store at
     ``store_path``, which is created if missing: the last arrival per asset and day wins, earlier
     history stays, and a rerun changes nothing. Returns the stored table.
 
-    With ``strict``, any quarantined, invalid or unmapped row stops the load before the store is
+    With ``strict``, any rejected row stops the load before the store is
     written (the reports and the failed summary are still written).
 
     The feed is read and parsed once; everything else works on the typed rows.
@@ -60,20 +80,19 @@ def run_price_load(spark: SparkSession, feed: DataFrame, assets: DataFrame, stor
     try:
         rows, found = stage_rows(spark, feed, assets)
         counts.update(found)
-        rejects = rows.filter(F.col("bucket").isin("quarantined", "invalid", "unmapped")).select(
-            "source_file", "line_no", "received_at", "ticker", "date", "bucket"
-        )
+        rejects = rejected_rows(rows)
         rejects.write.mode("overwrite").partitionBy("bucket").parquet(f"{report_dir}/rejects")
-        unmapped = rows.filter(F.col("bucket") == "unmapped").select("ticker").distinct()
+        skipped = rows.filter(F.col("bucket") == "unmapped").select(*LOAD_COLUMNS)
+        skipped.write.mode("overwrite").parquet(f"{report_dir}/skipped_bars")
+        unmapped = spark.read.schema(skipped.schema).parquet(f"{report_dir}/skipped_bars").select("ticker").distinct()
         unmapped.write.mode("overwrite").parquet(f"{report_dir}/unmapped_tickers")
         counts["unmapped_tickers"] = spark.read.schema(unmapped.schema).parquet(f"{report_dir}/unmapped_tickers").count()
         if strict:
             rejected = rejects.count()
             if rejected:
                 raise RejectedRowsError(f"{rejected} landed rows were rejected; see {report_dir}/rejects")
-        loadable = mapping.resolve_asset_ids(rows.filter(F.col("bucket") == "loadable").select(*CLEAN_COLUMNS), assets)
-        store.merge_into_store(spark, store_path, store.store_rows(loadable), later_wins=True)
-        valid = rows.filter(F.col("bucket").isin("unmapped", "undated", "loadable")).select(*CLEAN_COLUMNS)
+        merge_loadable(spark, rows, assets, store_path)
+        valid = rows.filter(F.col("bucket").isin(*VALID)).select(*CLEAN_COLUMNS)
         counts["outliers_flagged"] = returns.price_outliers(valid).filter("is_outlier").count()
         status = "succeeded"
     finally:
@@ -88,19 +107,36 @@ def run_price_load(spark: SparkSession, feed: DataFrame, assets: DataFrame, stor
     return store.stored_prices(store.read_store(spark, store_path))
 
 
+def read_file_feed(spark: SparkSession, sources: list[str], received_at: str = "1970-01-01 00:00:00",
+                   dated_by: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Headed price files as landed rows, and the failed sources.
+
+    Files count as received on the date in their path, where ``dated_by``, a regular expression with a group
+    each for year, month and day, finds one, and else at ``received_at``. Among files of one instant the last
+    by path wins.
+    """
+    lines, failures = read_price_lines(spark, sources)
+    received = F.lit(received_at).cast("timestamp")
+    if dated_by:
+        day = F.concat_ws("-", *[F.regexp_extract("file", dated_by, i) for i in (1, 2, 3)])
+        received = F.coalesce(day.try_cast("timestamp"), received)
+    feed = lines.select(F.col("file").alias("source_file"), "line_no", received.alias("received_at"),
+                        *schemas.BAR_TEXT_COLUMNS)
+    return feed, failures
+
+
 def load_price_files(spark: SparkSession, sources: list[str], assets: DataFrame, store_path: str, report_dir: str,
-                     received_at: str = "1970-01-01 00:00:00", strict: bool = False) -> DataFrame:
+                     received_at: str = "1970-01-01 00:00:00", dated_by: str | None = None,
+                     strict: bool = False) -> DataFrame:
     """Load headed price files into the store in one call, and return the stored table.
 
     ``sources`` are files or folders of files. Sources that can't be read are written to
-    ``source_failures`` under ``report_dir`` and counted in the run summary; the others are loaded. Files
-    count as received at ``received_at``; among files of one instant the last by name wins.
+    ``source_failures`` under ``report_dir`` and counted in the run summary; the others are loaded.
+    ``received_at`` and ``dated_by`` order the files, as in ``read_file_feed``.
     """
-    lines, failures = read_price_lines(spark, sources)
+    feed, failures = read_file_feed(spark, sources, received_at, dated_by)
     failures.write.mode("overwrite").parquet(f"{report_dir}/source_failures")
     failed = spark.read.schema(failures.schema).parquet(f"{report_dir}/source_failures").count()
-    feed = lines.select(F.col("file").alias("source_file"), "line_no", F.lit(received_at).cast("timestamp").alias("received_at"),
-                        *schemas.BAR_TEXT_COLUMNS)
     return run_price_load(spark, feed, assets, store_path, report_dir, source_failures=failed, strict=strict)
 
 
@@ -132,7 +168,8 @@ def unmapped_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mapped bars shaped as stored rows, before deduplication."""
-    return mapping.load_projection(resolve_asset_ids(spark, tables_dir))
+    tables = Tables(spark, tables_dir)
+    return mapping.load_projection(store.mapped_bars(tables.price_feed(), tables.assets()))
 
 
 def price_batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +201,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of data-quality counts for a batch load of the whole feed."""
     tables = Tables(spark, tables_dir)
     rows, _ = stage_rows(spark, tables.price_feed(), tables.assets())
-    valid = rows.filter(F.col("bucket").isin("unmapped", "undated", "loadable")).select(*CLEAN_COLUMNS)
+    valid = rows.filter(F.col("bucket").isin(*VALID)).select(*CLEAN_COLUMNS)
     return quality.run_summary(rows, returns.price_outliers(valid))
 
 

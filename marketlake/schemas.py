@@ -30,6 +30,9 @@ CLEAN_BARS = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in VALUE_COLUMNS]
 )
 
+# The landed text of each price, carried to the store so that no digit is lost on the way.
+PRICE_TEXTS = {c: f"{c}_text" for c in PRICE_COLUMNS}
+
 _PRICE_DECIMAL = T.DecimalType(18, 6)
 
 # The stored price table as readers see it: one row per (asset_id, price_date).

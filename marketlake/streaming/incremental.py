@@ -1,4 +1,6 @@
-"""Incremental price loading: pick up newly landed feed files and keep the price store current.
+"""Incremental price loading: pick up newly landed files and keep the price store current.
+
+Files are either Parquet feed files or headed CSV files as senders deliver them.
 
 The file stream source records in its checkpoint which files it has processed, so a restart picks
 up exactly the files that arrived since. Each micro-batch is cleaned, validated and mapped as in the
@@ -15,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake import schemas
-from marketlake.operators import quality, store
+from marketlake.operators import store
+from marketlake.plans import ingest
 
 DEFAULT_FILES_PER_TRIGGER = 1_000
+DELIVERED_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
@@ -27,23 +31,18 @@ def feed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parqu
     return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
 
 
+def _report(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write a batch's report; a repeated batch replaces its own."""
+    rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
 def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, assets: DataFrame,
                store_path: str, report_dir: str) -> None:
     """Clean, validate and map one micro-batch, report its rejects, and merge it into the store."""
-    batch = batch.persist()
-    try:
-        classified = quality.classify_rows(batch, assets)
-        rejects = classified.filter(F.col("bucket").isin("quarantined", "invalid", "unmapped")).select(
-            "source_file", "line_no", "received_at", "ticker", "date", "bucket", F.lit(batch_id).alias("batch_id")
-        )
-        (
-            rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(f"{report_dir}/rejects")
-        )
-        rows = store.store_rows(store.mapped_bars(batch, assets))
-        store.merge_into_store(spark, store_path, rows, later_wins=True)
-    finally:
-        batch.unpersist()
+    rows, _ = ingest.stage_rows(spark, batch, assets)
+    _report(ingest.rejected_rows(rows), batch_id, f"{report_dir}/rejects")
+    ingest.merge_loadable(spark, rows, assets, store_path)
 
 
 def start_incremental_load(spark: SparkSession, landing_dir: str, assets: DataFrame, store_path: str,
@@ -59,6 +58,38 @@ def start_incremental_load(spark: SparkSession, landing_dir: str, assets: DataFr
     return writer.start()
 
 
+def load_delivered_files(spark: SparkSession, paths: list[str], batch_id: int, assets: DataFrame, store_path: str,
+                         report_dir: str, dated_by: str | None = None) -> None:
+    """Load newly delivered files, each by its own header, and report those that can't be read."""
+    feed, failures = ingest.read_file_feed(spark, paths, dated_by=dated_by)
+    _report(failures, batch_id, f"{report_dir}/source_failures")
+    load_batch(spark, feed, batch_id, assets, store_path, report_dir)
+
+
+def start_delivery_load(spark: SparkSession, landing_dir: str, assets: DataFrame, store_path: str, checkpoint_dir: str,
+                        report_dir: str, dated_by: str | None = None, file_glob: str = "*",
+                        max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+                        available_now: bool = True) -> StreamingQuery:
+    """Start loading the headed price files that land anywhere below ``landing_dir``.
+
+    The stream carries file paths only, at most ``max_files_per_trigger`` at a time, and its checkpoint knows
+    which were taken: a later start opens no file again that an earlier one has loaded. Files are ordered as in
+    ``ingest.read_file_feed``, so the store doesn't depend on when they were picked up. Unreadable files are
+    listed once, under ``report_dir``.
+    """
+    landed = spark.readStream.schema(DELIVERED_FILE).format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=file_glob, maxFilesPerTrigger=max_files_per_trigger).load(landing_dir)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        paths = [row["path"] for row in batch.collect()]
+        if paths:
+            load_delivered_files(spark, paths, batch_id, assets, store_path, report_dir, dated_by)
+
+    writer = landed.select("path").writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(load)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def unmapped_tickers_reported(spark: SparkSession, report_dir: str) -> DataFrame:
     """Distinct unmapped tickers over all batches loaded so far."""
     return spark.read.parquet(f"{report_dir}/rejects").filter(F.col("bucket") == "unmapped").select("ticker").distinct()

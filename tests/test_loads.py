@@ -52,7 +52,7 @@ def test_read_price_file(spark):
     path = os.path.join(folder, "bars.csv")
     with open(path, "w", encoding="utf-8") as handle:
         handle.write("ticker,date,open,high,low,close,volume\nAAA,2024-01-02,1,2,0.5,1.5,100\nBBB,2024-01-02,NA,2,1,1.5,\n")
-    rows = [tuple(r) for r in read_price_file(spark, path).collect()]
+    rows = sorted(tuple(r) for r in read_price_file(spark, path).collect())
     assert rows == [("AAA", "2024-01-02", "1", "2", "0.5", "1.5", "100"), ("BBB", "2024-01-02", "NA", "2", "1", "1.5", None)]
     with pytest.raises(FileNotFoundError):
         read_price_file(spark, os.path.join(folder, "missing.csv"))
@@ -87,7 +87,8 @@ def test_numbers_too_large_for_the_store_are_rejected(spark):
     rows = [("aaa", "2024-03-04", "7", "9", "6", "8", "1e30"), ("aaa", "2024-03-05", "2e13", "2e13", "2e13", "2e13", "1"),
             ("aaa", "2024-03-06", "7", "9", "6", "8", "5")]
     assert _load(spark, work, rows) == [("2024-03-06", 8.0)]
-    assert spark.read.parquet(f"{work}/reports/rejects").filter("bucket = 'invalid'").count() == 2
+    assert spark.read.parquet(f"{work}/reports/rejects").filter("bucket = 'oversized'").count() == 2
+    assert spark.read.parquet(f"{work}/reports/run_summary").first()["invalid"] == 0
 
 
 def test_files_load_into_the_store_in_one_call(spark):
@@ -131,3 +132,13 @@ def test_recent_rows_do_not_depend_on_the_machines_time_zone(sf0001):
         said = subprocess.run([sys.executable, "-c", script, sf0001], env=env, capture_output=True, text=True, check=True)
         counts.add(said.stdout.split("ROWS")[1].split()[0])
     assert len(counts) == 1 and counts != {"0"}
+
+
+def test_prices_are_stored_exactly(spark):
+    work = tempfile.mkdtemp(prefix="exact-")
+    # Made-up prices with more digits than a double holds.
+    row = ("aaa", "2024-03-04", "98765432109.123457", "98765432109.123459", " 98765432109.123451", "98765432109.123458", "1")
+    feed = _feed(spark, [row])
+    stored = run_price_load(spark, feed, _assets(spark), f"{work}/prices", f"{work}/reports").first()
+    assert [str(stored[c]) for c in ("open", "high", "low", "close")] == [
+        "98765432109.123457", "98765432109.123459", "98765432109.123451", "98765432109.123458"]

@@ -74,3 +74,33 @@ def test_late_bar_rereads_only_its_own_ticker_and_months(spark):
     found = {r.series: (r.since and r.since.month, r.read_from)
              for r in alerts.series_to_refresh(counts, late).collect()}
     assert found == {"BUSY": (3, 202402), "RARE": (4, 202401), "NEW": (4, 202404), None: (None, alerts.UNDATED)}
+
+
+def test_delivered_files_load_once_over_several_starts(spark):
+    """Made-up deliveries: columns in any order, a correction landing before what it corrects, a bad header."""
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="work-")
+    assets = spark.createDataFrame([(4, "XYZ")], "asset_id long, ticker string")
+
+    def deliver(path: str, text: str) -> None:
+        os.makedirs(os.path.dirname(f"{landing}/{path}"), exist_ok=True)
+        with open(f"{landing}/{path}", "w", encoding="utf-8") as handle:
+            handle.write(text)
+
+    def start() -> list[tuple]:
+        incremental.start_delivery_load(
+            spark, landing, assets, f"{work}/prices", f"{work}/checkpoint", f"{work}/reports",
+            dated_by=r"(\d{4})(\d{2})(\d{2})\.csv$", max_files_per_trigger=1).awaitTermination()
+        rows = incremental.stored_table(spark, f"{work}/prices").collect()
+        return sorted((r["price_date"].isoformat(), float(r["close"]), r["volume"]) for r in rows)
+
+    header = "ticker,date,open,high,low,close,volume\n"
+    deliver("9/fix_20240307.csv", "volume,close,low,high,open,date,ticker\n70,6.5,6,7,6,2024-03-05,xyz\n")
+    deliver("1/bad_20240307.csv", "ticker,date,price\nXYZ,2024-03-05,1\n")
+    assert start() == [("2024-03-05", 6.5, 70)]
+    deliver("1/day_20240305.csv", f"{header}XYZ,2024-03-05,5,8,5,5.5,60\nXYZ,2024-03-04,5,8,5,5.25,50\n")
+    assert start() == [("2024-03-04", 5.25, 50), ("2024-03-05", 6.5, 70)]
+    # Loaded files are not opened again: what they hold now changes nothing.
+    deliver("1/day_20240305.csv", "no longer a price file")
+    assert start() == [("2024-03-04", 5.25, 50), ("2024-03-05", 6.5, 70)]
+    failures = spark.read.parquet(f"{work}/reports/source_failures").collect()
+    assert [r["path"].rsplit("/", 1)[-1] for r in failures] == ["bad_20240307.csv"]

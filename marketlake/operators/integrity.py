@@ -1,7 +1,8 @@
 """Table integrity: the schema's row rules, keys, references and cascading deletes as DataFrame jobs.
 
 Parquet tables do not enforce CHECK, PRIMARY KEY or FOREIGN KEY constraints, so the audits return
-the violating rows instead, and a strict load can refuse to write when any exist.
+the violating rows instead, and ``enforce_schema`` splits rows into those a store may hold and those it
+must refuse.
 """
 
 from __future__ import annotations
@@ -141,9 +142,9 @@ def foreign_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
             tables[ref.child]
             .select(F.col(ref.column).alias("_id"))
             .filter(F.col("_id").isNotNull())
-            .join(parents, "_id", "left_anti")
             .groupBy("_id")
             .agg(F.count(F.lit(1)).alias("rows"))
+            .join(parents, "_id", "left_anti")
             .select(
                 F.lit(ref.child).alias("child_table"), F.lit(ref.column).alias("child_column"),
                 F.col("_id").cast("long").alias("missing_id"), "rows",
@@ -152,6 +153,69 @@ def foreign_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+class SchemaViolation(ValueError):
+    """Tables about to be published break the schema's rules."""
+
+
+def load_order() -> list[str]:
+    """The tables, parents before the children that refer to them."""
+    order, left = [], list(dict.fromkeys(name for name, _ in UNIQUE_KEYS))
+    while left:
+        name = next(n for n in left if all(r.parent in order for r in REFERENCES if r.child == n))
+        order.append(name)
+        left.remove(name)
+    return order
+
+
+def _repeated_key(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``repeated_key``: whether the row shares a complete key with another row."""
+    rows = rows.withColumn("repeated_key", F.lit(False))
+    for table, keys in UNIQUE_KEYS:
+        if table == name:
+            # Only keys that repeat are joined, so a key held by very many rows costs one row here.
+            repeated = rows.dropna(subset=keys).groupBy(*keys).agg((F.count(F.lit(1)) > 1).alias("_repeats")).filter("_repeats")
+            rows = rows.join(repeated, keys, "left").withColumn(
+                "repeated_key", F.col("repeated_key") | F.col("_repeats").isNotNull()).drop("_repeats")
+    return rows
+
+
+def enforce_schema(tables: dict[str, DataFrame], staging: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The rows that keep all of the schema's rules, per table, and those refused: (table_name, row_key, reasons).
+
+    Rows equal in all columns count once. A row is refused for ``row_rule`` (it breaks one of its table's
+    rules), ``repeated_key`` (another row has the same key; all of them go, as nothing says which is right) and
+    ``missing_parent`` (a row that it refers to isn't kept). Tables are written to ``staging``, parents first, so
+    that a child is checked against the rows that are really kept.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    kept, refused = {}, []
+    for name in load_order():
+        columns = tables[name].columns
+        failed = [F.coalesce(f, F.lit(False)) for _, _, f in _failures(name)]
+        rows = _repeated_key(tables[name].distinct(), name).withColumn("row_rule", reduce(lambda a, b: a | b, failed))
+        missing = F.lit(False)
+        for i, ref in enumerate(r for r in REFERENCES if r.child == name):
+            parents = kept[ref.parent].select(F.col(ref.parent_column).alias(ref.column), F.lit(True).alias(f"_found{i}"))
+            rows = rows.join(parents, ref.column, "left")
+            missing = missing | (F.col(ref.column).isNotNull() & F.col(f"_found{i}").isNull())
+        reasons = F.array_compact(F.array(F.when(missing, F.lit("missing_parent")), F.when(F.col("repeated_key"), F.lit("repeated_key")),
+                                          F.when(F.col("row_rule"), F.lit("row_rule"))))
+        rows.select(*columns, reasons.alias("reasons")).write.parquet(f"{staging}/{name}")
+        checked = spark.read.parquet(f"{staging}/{name}")
+        kept[name] = checked.filter(F.size("reasons") == 0).select(*columns)
+        refused.append(checked.filter(F.size("reasons") > 0).select(
+            F.lit(name).alias("table_name"), _row_key(tables[name], name).alias("row_key"), "reasons"))
+    return kept, reduce(DataFrame.unionByName, refused)
+
+
+def require_valid(tables: dict[str, DataFrame]) -> None:
+    """Raise ``SchemaViolation`` unless all three audits find nothing."""
+    for audit in (row_constraint_audit, unique_key_audit, foreign_key_audit):
+        found = audit(tables).limit(3).collect()
+        if found:
+            raise SchemaViolation(f"{audit.__name__}: {found}")
+
+
 def cascade_delete(tables: dict[str, DataFrame], deleted_managers: DataFrame, deleted_assets: DataFrame,
                    stored_prices: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Delete managers and assets and everything that depends on them, as cascading keys would.

@@ -8,6 +8,7 @@ from marketlake.operators.integrity import (
     REFERENCES,
     ROW_KEY_COLUMNS,
     UNIQUE_KEYS,
+    load_order,
 )
 from marketlake.plans.ingest_sql import STORE_CTES
 from marketlake.plans.prices_sql import CLEANING_CTES
@@ -24,14 +25,12 @@ def _row_key(table: str) -> str:
     return " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
 
 
-def _rule_selects() -> list[str]:
+def _rules() -> list[tuple[str, str, str, str]]:
+    """(table, column, rule, condition of a breach) for every rule."""
     out = []
 
     def emit(table: str, column: str, rule: str, failed: str) -> None:
-        out.append(
-            f"SELECT '{table}' AS table_name, {_row_key(table)} AS row_key, '{column}' AS column_name, "
-            f"'{rule}' AS rule FROM {table} WHERE coalesce({failed}, false)"
-        )
+        out.append((table, column, rule, f"coalesce({failed}, false)"))
 
     for table, cols in NOT_NULL.items():
         for c in cols:
@@ -50,7 +49,10 @@ def _rule_selects() -> list[str]:
     return out
 
 
-ROW_CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(_rule_selects())
+ROW_CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {_row_key(table)} AS row_key, '{column}' AS column_name, '{rule}' AS rule "
+    f"FROM {table} WHERE {failed}" for table, column, rule, failed in _rules()
+)
 UNIQUE_KEY_AUDIT_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{','.join(keys)}' AS key_columns, "
     + " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in keys)
@@ -65,6 +67,29 @@ FOREIGN_KEY_AUDIT_SQL = " UNION ALL ".join(
     f"(SELECT 1 FROM {r.parent} p WHERE p.{r.parent_column} = c.{r.column}) GROUP BY {r.column}"
     for r in REFERENCES
 )
+
+
+def _checked_table(name: str) -> str:
+    """CTEs for a table's distinct rows with the reasons to refuse them, and for those without any."""
+    same_key = " OR ".join(
+        "(SELECT count(*) FROM {0}_given o WHERE {1}) > 1".format(name, " AND ".join(f"o.{k} = g.{k}" for k in keys))
+        for table, keys in UNIQUE_KEYS if table == name)
+    orphan = " OR ".join(
+        f"(g.{r.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {r.parent}_kept p WHERE p.{r.parent_column} = g.{r.column}))"
+        for r in REFERENCES if r.child == name) or "false"
+    broken = " OR ".join(failed for table, _, _, failed in _rules() if table == name)
+    return (
+        f"{name}_given AS (SELECT DISTINCT * FROM {name}), "
+        f"{name}_checked AS (SELECT *, list_filter([CASE WHEN {orphan} THEN 'missing_parent' END, "
+        f"CASE WHEN {same_key} THEN 'repeated_key' END, CASE WHEN {broken} THEN 'row_rule' END], lambda x: x IS NOT NULL) "
+        f"AS reasons FROM {name}_given g), {name}_kept AS (SELECT * FROM {name}_checked WHERE len(reasons) = 0)"
+    )
+
+
+SCHEMA_ENFORCED_LOAD_SQL = "WITH " + ", ".join(_checked_table(name) for name in load_order()) + " " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {_row_key(name)} AS row_key, reasons FROM {name}_checked WHERE len(reasons) > 0"
+    for name in load_order()
+)
 ASSIGN_KEYS_SQL = (
     f"WITH {CLEANING_CTES}, fresh AS (SELECT DISTINCT ticker FROM valid v WHERE ticker IS NOT NULL AND NOT EXISTS "
     "(SELECT 1 FROM assets a WHERE a.ticker = v.ticker)) "

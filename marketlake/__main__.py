@@ -10,10 +10,10 @@ import argparse
 import inspect
 import sys
 
-from marketlake.plans import audits, ingest, portfolio, prices, reports, streams
+from marketlake.plans import audits, ingest, loads, portfolio, prices, reports, streams
 from marketlake.session import build_session
 
-_MODULES = (prices, ingest, portfolio, reports, audits, streams)
+_MODULES = (prices, ingest, loads, portfolio, reports, audits, streams)
 
 
 def available_jobs() -> dict:

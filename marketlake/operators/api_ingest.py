@@ -22,6 +22,13 @@ def unmapped_api_tickers(bars: DataFrame, assets: DataFrame) -> DataFrame:
     return keyed.join(assets.select("ticker").distinct(), "ticker", "left_anti")
 
 
+def invalid_api_bars(bars: DataFrame) -> DataFrame:
+    """Provider bars with a close that fail validation, with the rules they break."""
+    checked = [*[F.col(c) for c in schemas.PRICE_COLUMNS], F.coalesce(F.col("volume"), F.lit(0.0))]
+    return bars.filter(F.col("close").isNotNull() & ~validation.is_valid_bar(*checked)).select(
+        "request_id", "ticker", "date", validation.broken_rules(*checked).alias("reasons"))
+
+
 def api_store_rows(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """Kept provider bars as stored rows with lineage (fetched_at, 'api', request_id).
 

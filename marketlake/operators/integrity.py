@@ -290,3 +290,9 @@ def assign_keys(new_tickers: DataFrame, assets: DataFrame) -> DataFrame:
     return assets.select(F.col("asset_id").cast("long"), "ticker", F.lit(False).alias("is_new")).unionByName(
         numbered.select("asset_id", "ticker", F.lit(True).alias("is_new"))
     )
+
+
+def extended_dimension(extended: DataFrame, assets: DataFrame) -> DataFrame:
+    """``assign_keys``'s rows with the attributes of known assets; new ones are created now."""
+    known = assets.select("asset_id", "asset_class", "sector", "created_at")
+    return extended.join(known, "asset_id", "left").withColumn("created_at", F.coalesce("created_at", F.current_timestamp()))

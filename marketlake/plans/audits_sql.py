@@ -90,12 +90,15 @@ SCHEMA_ENFORCED_LOAD_SQL = "WITH " + ", ".join(_checked_table(name) for name in
     f"SELECT '{name}' AS table_name, {_row_key(name)} AS row_key, reasons FROM {name}_checked WHERE len(reasons) > 0"
     for name in load_order()
 )
+NEW_ASSETS = (
+    "fresh AS (SELECT DISTINCT ticker FROM valid v WHERE ticker IS NOT NULL AND NOT EXISTS "
+    "(SELECT 1 FROM assets a WHERE a.ticker = v.ticker)), "
+    "new_assets AS (SELECT (SELECT coalesce(max(asset_id), 0) FROM assets) + row_number() OVER (ORDER BY ticker) AS asset_id, "
+    "ticker FROM fresh)"
+)
 ASSIGN_KEYS_SQL = (
-    f"WITH {CLEANING_CTES}, fresh AS (SELECT DISTINCT ticker FROM valid v WHERE ticker IS NOT NULL AND NOT EXISTS "
-    "(SELECT 1 FROM assets a WHERE a.ticker = v.ticker)) "
-    "SELECT asset_id, ticker, false AS is_new FROM assets UNION ALL "
-    "SELECT (SELECT coalesce(max(asset_id), 0) FROM assets) + row_number() OVER (ORDER BY ticker) AS asset_id, "
-    "ticker, true AS is_new FROM fresh"
+    f"WITH {CLEANING_CTES}, {NEW_ASSETS} SELECT asset_id, ticker, false AS is_new FROM assets UNION ALL "
+    "SELECT asset_id, ticker, true AS is_new FROM new_assets"
 )
 
 _BAR_JSON = '[{"t": "VARCHAR", "o": "VARCHAR", "h": "VARCHAR", "l": "VARCHAR", "c": "VARCHAR", "v": "VARCHAR"}]'
@@ -123,14 +126,17 @@ _TRIM_UPPER = r"upper(regexp_replace(s.ticker, '^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r
 _API_MAPPED = (
     f"mapped AS (SELECT s.*, a.asset_id FROM scan s JOIN assets a ON {_TRIM_UPPER} = a.ticker)"
 )
+PROVIDER_CTES = f"{_SCAN}, {_API_MAPPED}"
+KEPT_PROVIDER_BARS = (
+    "close IS NOT NULL AND coalesce(high >= low AND high >= open AND high >= close AND low <= open AND low <= close AND open > 0 "
+    "AND high > 0 AND low > 0 AND close > 0 AND coalesce(volume, 0) >= 0, false)"
+)
 API_PRICE_INGEST_SQL = (
     f"WITH {_SCAN}, {_API_MAPPED} SELECT asset_id, price_date, open, high, low, close, volume FROM ("
     "SELECT asset_id, date AS price_date, CAST(open AS DECIMAL(18,6)) AS open, CAST(high AS DECIMAL(18,6)) AS high, "
     "CAST(low AS DECIMAL(18,6)) AS low, CAST(close AS DECIMAL(18,6)) AS close, "
     "CAST(round(coalesce(volume, 0)) AS BIGINT) AS volume, row_number() OVER (PARTITION BY asset_id, date "
-    "ORDER BY fetched_at DESC, request_id DESC) AS rn FROM mapped WHERE close IS NOT NULL AND "
-    "coalesce(high >= low AND high >= open AND high >= close AND low <= open AND low <= close AND open > 0 "
-    "AND high > 0 AND low > 0 AND close > 0 AND coalesce(volume, 0) >= 0, false)) WHERE rn = 1"
+    f"ORDER BY fetched_at DESC, request_id DESC) AS rn FROM mapped WHERE {KEPT_PROVIDER_BARS}) WHERE rn = 1"
 )
 API_FEED_RECONCILIATION_SQL = (
     f"WITH {STORE_CTES}, {_SCAN}, {_API_MAPPED} SELECT DISTINCT m.asset_id, m.date, m.close AS api_close, "

@@ -76,6 +76,41 @@ PORTFOLIO_VALUE_AT_RISK_SQL = (
     "-max(p) FILTER (place <= ceil(n / 100)) AS var_99, -avg(p) FILTER (place <= ceil(n / 20)) AS expected_shortfall_95 "
     "FROM placed GROUP BY 1"
 )
+MANAGER_RISK_CONTRIBUTIONS_SQL = (
+    f"WITH {HOLDINGS_CTES}, {_ADJUSTED}, {_HISTORY}, "
+    "worth AS (SELECT manager_id, asset_id, market_value FROM mv JOIN portfolios p ON mv.portfolio_id = p.portfolio_id "
+    "WHERE market_value IS NOT NULL), "
+    "days AS (SELECT DISTINCT price_date FROM total WHERE total_return IS NOT NULL AND asset_id IN (SELECT asset_id FROM worth)), "
+    "own AS (SELECT manager_id, price_date, sum(market_value * total_return) AS p FROM worth w JOIN total t "
+    "ON w.asset_id = t.asset_id WHERE total_return IS NOT NULL GROUP BY 1, 2), "
+    "grid AS (SELECT m.manager_id, d.price_date, coalesce(o.p, 0) AS p FROM (SELECT DISTINCT manager_id FROM worth) m, days d "
+    "LEFT JOIN own o ON o.manager_id = m.manager_id AND o.price_date = d.price_date), "
+    "both_sides AS (SELECT *, sum(p) OVER (PARTITION BY price_date) AS whole FROM grid), "
+    "risk AS (SELECT manager_id, stddev_samp(p) AS standalone_risk, covar_samp(p, whole) / nullif(stddev_samp(whole), 0) "
+    "AS risk_contribution FROM both_sides GROUP BY 1) "
+    "SELECT w.manager_id, sum(market_value) AS market_value, any_value(standalone_risk) AS standalone_risk, "
+    "any_value(risk_contribution) AS risk_contribution FROM worth w LEFT JOIN risk r ON w.manager_id = r.manager_id GROUP BY 1"
+)
+QUARTER_END_RESTATEMENTS_SQL = (
+    f"WITH {STORE_CTES}, {_ADJUSTED}, {_POSITIONS}, "
+    "bar AS (SELECT a.asset_id, CAST(v.date AS DATE) AS price_date, v.close, v.received_at, v.source_file, v.line_no "
+    "FROM valid v JOIN assets a ON v.ticker = a.ticker WHERE v.date IS NOT NULL), "
+    "ends AS (SELECT DISTINCT last_day(make_date(CAST(year(price_date) AS INTEGER), CAST(3 * quarter(price_date) AS INTEGER), 1)) "
+    "AS on_date FROM store), "
+    "known AS (SELECT asset_id, on_date, arg_max(close, (price_date, received_at, source_file, line_no)) AS close, "
+    "max(price_date) AS price_date FROM bar, ends WHERE price_date <= on_date "
+    "AND CAST(received_at AS DATE) <= on_date + 5 GROUP BY 1, 2), "
+    "reported AS (SELECT asset_id, on_date, close / coalesce((SELECT product(ratio) FROM split p "
+    "WHERE p.asset_id = k.asset_id AND p.effective_date > k.price_date), 1) AS price FROM known k), "
+    "current AS (SELECT asset_id, on_date, arg_max(adjusted_close, price_date) AS price FROM adj, ends "
+    "WHERE price_date <= on_date GROUP BY 1, 2), "
+    "worth AS (SELECT portfolio_id, e.on_date, coalesce(sum(q * r.price), 0) AS reported_value, "
+    "coalesce(sum(q * c.price), 0) AS current_value FROM span s JOIN ends e ON e.on_date >= effective_date AND e.on_date < until "
+    "LEFT JOIN reported r ON r.asset_id = s.asset_id AND r.on_date = e.on_date "
+    "LEFT JOIN current c ON c.asset_id = s.asset_id AND c.on_date = e.on_date GROUP BY 1, 2) "
+    "SELECT portfolio_id, CAST(year(on_date) AS INTEGER) AS year, CAST(quarter(on_date) AS INTEGER) AS quarter, "
+    "reported_value, current_value FROM worth WHERE abs(reported_value - current_value) > 0.01"
+)
 PORTFOLIO_QUARTER_REPORT_SQL = (
     f"WITH {STORE_CTES}, {_ADJUSTED}, {_POSITIONS}, {_TURNOVER}, {_PERFORMANCE}, {_BENCHMARKS}, "
     "quarters AS (SELECT portfolio_id, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter, "

@@ -19,8 +19,8 @@ def trailing_dividends(dividends: DataFrame, as_of: _dt.date | None = None) -> D
     subquery (one value, evaluated before the filter runs).
     """
     end = F.lit(as_of) if as_of is not None else dividends.select(F.max("payment_date")).scalar()
-    # 0 <= days before as_of < 365 is the window (open at the start, closed at as_of).
-    return dividends.filter(F.datediff(end, F.col("payment_date")).between(0, TRAILING_DAYS - 1))
+    # The plain column is compared, so that the filter reaches the scan.
+    return dividends.filter((F.col("payment_date") > F.date_sub(end, TRAILING_DAYS)) & (F.col("payment_date") <= end))
 
 
 def sector_dividends_vs_gains(trailing: DataFrame, gains: DataFrame, assets: DataFrame) -> DataFrame:

@@ -170,10 +170,17 @@ def manager_rank(quarterly: DataFrame, decimals: int = 10) -> DataFrame:
     )
 
 
-def top_managers(ranked: DataFrame, managers: DataFrame, k: int = 3) -> DataFrame:
-    """The managers ranked k or better in each quarter, ties kept, with firm name and strategy."""
+def top_managers(quarterly: DataFrame, managers: DataFrame, k: int = 3, decimals: int = 10) -> DataFrame:
+    """The managers ranked k or better in each quarter, ties kept, with firm name and strategy.
+
+    Ranks are those of ``manager_rank``. Managers without a return are left out first, so that Spark keeps
+    only the best k of each quarter while it sorts.
+    """
+    best_first = Window.partitionBy("year", "quarter").orderBy(F.round("quarterly_return", decimals).desc())
     return (
-        ranked.filter(F.col("rank") <= k)
+        quarterly.filter(F.col("quarterly_return").isNotNull())
+        .withColumn("rank", F.rank().over(best_first))
+        .filter(F.col("rank") <= k)
         .join(managers.select("manager_id", "firm_name", "strategy_type"), "manager_id", "inner")
         .select("year", "quarter", "rank", "manager_id", "firm_name", "strategy_type", "quarterly_return")
     )

@@ -182,7 +182,7 @@ def manager_rank(spark: SparkSession, tables_dir: str, price_store: str | None =
 def top_managers(spark: SparkSession, tables_dir: str, price_store: str | None = None) -> DataFrame:
     """Quarterly leaderboard of the three best managers, ties kept."""
     tables = Tables(spark, tables_dir, price_store)
-    return performance.top_managers(performance.manager_rank(_quarterly(tables)), tables.managers(), k=3)
+    return performance.top_managers(_quarterly(tables), tables.managers(), k=3)
 
 
 def price_coverage_gaps(spark: SparkSession, tables_dir: str, price_store: str | None = None) -> DataFrame:

@@ -31,11 +31,11 @@ def _sort_key(row: tuple) -> tuple:
 
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        return math.isclose(float(a), float(b), rel_tol=1e-7, abs_tol=1e-6)
+        return math.isclose(float(a), float(b), rel_tol=1e-7, abs_tol=1e-9)
     return a == b
 
 

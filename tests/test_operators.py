@@ -23,17 +23,17 @@ def feed(spark, rows):
 
 def test_cleaning_tidies_tickers_and_defaults_volume(spark):
     rows = [
-        ("aapl", "2024-01-02", "1", "2", "0.5", "1.5", "100"),
-        (" \tmsft\t ", "2024-01-02", "1", "2", "0.5", "1.5", None),
-        ("goog", "2024-01-02", "1", "2", "0.5", "N/A", "5"),
+        ("kite", "2024-01-02", "1", "2", "0.5", "1.5", "100"),
+        (" \tmoss\t ", "2024-01-02", "1", "2", "0.5", "1.5", None),
+        ("gull", "2024-01-02", "1", "2", "0.5", "N/A", "5"),
         ("NA", "2024-01-02 10:30:00", "1", "2", "0.5", "1.5", "12345.0"),
-        ("ibm", " ", "1", "2", "0.5", "1.5", "NaN"),
+        ("iris", " ", "1", "2", "0.5", "1.5", "NaN"),
     ]
     out = {r["ticker"]: r for r in cleaning.clean_prices(feed(spark, rows)).collect()}
-    assert set(out) == {"AAPL", "MSFT", "NA", "IBM"}
-    assert out["MSFT"]["volume"] == 0.0 and out["IBM"]["volume"] == 0.0
+    assert set(out) == {"KITE", "MOSS", "NA", "IRIS"}
+    assert out["MOSS"]["volume"] == 0.0 and out["IRIS"]["volume"] == 0.0
     assert out["NA"]["date"] == dt.datetime(2024, 1, 2, 10, 30) and out["NA"]["volume"] == 12345.0
-    assert out["IBM"]["date"] is None
+    assert out["IRIS"]["date"] is None
 
 
 def test_quarantine_names_bad_columns_in_order(spark):
@@ -60,14 +60,14 @@ def test_clean_quarantine_and_no_close_partition_the_feed(spark):
 @pytest.mark.parametrize(
     "bar,valid,reasons",
     [
-        ((180, 182.5, 179, 181.2, 1e6), True, []),
-        ((180, 170, 179, 181.2, 1e6), False, ["high_below_close", "high_below_low", "high_below_open"]),
-        ((180, 180.5, 179, 181.2, 1e6), False, ["high_below_close"]),
-        ((-5, 182.5, 179, 181.2, 1e6), False, ["low_above_open", "non_positive_price"]),
-        ((180, 182.5, 179, 0, 1e6), False, ["low_above_close", "non_positive_price"]),
-        ((180, 182.5, 179, 181.2, -100), False, ["negative_volume"]),
-        ((None, 182.5, 179, 181.2, 1e6), False, ["missing_value"]),
-        ((180, 182.5, 179, 181.2, 0), True, []),
+        ((7.25, 8, 6.5, 7.75, 340), True, []),
+        ((6.5, 6.5, 6.5, 6.5, 0), True, []),  # one trade, or none
+        ((7.25, 6, 6.5, 7.75, 340), False, ["high_below_close", "high_below_low", "high_below_open"]),
+        ((7.25, 7.5, 6.5, 7.75, 340), False, ["high_below_close"]),
+        ((6, 8, 6.5, 7.75, 340), False, ["low_above_open"]),
+        ((7.25, 8, -6.5, 7.75, 340), False, ["non_positive_price"]),
+        ((7.25, 8, 0, 7.75, -1), False, ["negative_volume", "non_positive_price"]),
+        ((7.25, None, 6.5, 7.75, 340), False, ["missing_value"]),
     ],
 )
 def test_validation_rules(spark, bar, valid, reasons):
@@ -92,20 +92,21 @@ def closes(spark, series, file_prefix="f"):
 
 
 def test_daily_returns_per_ticker(spark):
-    out = returns.daily_returns(closes(spark, {"A": [180.0, 189.0, 180.0], "B": [10.0, 11.0]}))
-    got = {(r["ticker"], r["close"]): r["daily_return"] for r in out.collect()}
-    assert got[("A", 180.0)] in (None, pytest.approx(-9 / 189))
-    assert got[("A", 189.0)] == pytest.approx(0.05)
-    assert got[("B", 10.0)] is None and got[("B", 11.0)] == pytest.approx(0.1)
+    out = returns.daily_returns(closes(spark, {"A": [40.0, 50.0, 44.0, 0.0, 3.0], "B": [8.0, 7.0]}))
+    got = [(r["ticker"], r["daily_return"]) for r in out.orderBy("ticker", "date").collect()]
+    # A first bar has no return, nor has one after a close of 0.
+    assert got == [("A", None), ("A", pytest.approx(0.25)), ("A", pytest.approx(-0.12)), ("A", -1.0), ("A", None),
+                   ("B", None), ("B", pytest.approx(-0.125))]
 
 
 @pytest.mark.parametrize(
     "values,flagged_last",
     [
-        ([100.0] * 24 + [150.0], True),
-        ([100.0] * 25, False),
-        ([100.0, 100.0, 200.0], False),
-        ([100.0] + [100.0 + x for x in [0, 1, -1, 0.5, -0.5] * 4], False),
+        ([32.0, 32.5] * 11 + [51.0], True),
+        ([32.0, 32.5] * 11 + [20.0], True),  # a fall counts like a rise
+        ([7.0] * 30, False),  # no spread to measure by
+        ([32.0, 32.5, 32.0, 90.0], False),  # too few returns
+        ([60.0 + (i * i) % 7 / 10 for i in range(40)], False),
     ],
 )
 def test_outlier_cases(spark, values, flagged_last):
@@ -271,3 +272,58 @@ def test_new_tickers_are_numbered_in_order_across_partitions(spark):
     assert [r.ticker for r in found] == sorted(f"T{i}" for i in range(300))
     assert [r.asset_id for r in found] == list(range(8, 308))
     assert integrity.assign_keys(seen.limit(0), assets).count() == 1
+
+
+def test_sector_income_against_gains(spark):
+    """Made-up sectors: income and gains, a loss, income only, gains only, no gain at all, and no sector."""
+    assets = spark.createDataFrame([(1, "Energy"), (2, "Technology"), (3, "Financials"), (4, "Healthcare"), (5, None), (6, "Entertainment")],
+                                   "asset_id long, sector string")
+    paid = spark.createDataFrame([(1, 3.0), (1, 4.5), (2, 2.0), (3, 1.0), (5, 99.0), (6, 2.0), (77, 5.0)],
+                                 "asset_id long, dividend_amount double")
+    gains = spark.createDataFrame([(1, 20.0), (1, 10.0), (2, -8.0), (4, 6.0), (4, None), (5, 50.0), (6, 3.0), (6, -3.0)],
+                                  "asset_id long, unrealized_gain_loss double")
+    got = {r[0]: tuple(r)[1:] for r in income.sector_dividends_vs_gains(paid, gains, assets).collect()}
+    assert got == {"Energy": (7.5, 30.0, 0.25), "Technology": (2.0, -8.0, -0.25), "Financials": (1.0, 0.0, None),
+                   "Healthcare": (0.0, 6.0, 0.0), "Entertainment": (2.0, 0.0, None)}
+
+
+def test_returns_roll_up_from_assets_to_managers(spark):
+    """Weights count only where there is a return that day; managers weigh portfolios, or take plain means."""
+    day, next_day = dt.date(2024, 5, 6), dt.date(2024, 5, 7)
+    asset_returns = spark.createDataFrame([(1, day, 0.04), (2, day, -0.02), (3, day, None), (1, next_day, 0.01)],
+                                          "asset_id long, price_date date, daily_return double")
+    held = spark.createDataFrame([(1, 1, 30.0), (1, 2, 10.0), (1, 3, 60.0), (2, 2, 5.0)],
+                                 "portfolio_id long, asset_id long, weight_pct double")
+    portfolios = spark.createDataFrame([(1, 8, 75.0), (2, 8, 25.0)], "portfolio_id long, manager_id long, allocation_pct double")
+    own = performance.portfolio_weighted_return(held, asset_returns)
+    assert {(r[0], r[1]): r[2] for r in own.collect()} == {
+        (1, day): pytest.approx(0.025), (2, day): pytest.approx(-0.02), (1, next_day): pytest.approx(0.01)}
+    weighted = {r["date"]: r["daily_return"] for r in performance.manager_daily_returns(own, portfolios).collect()}
+    assert weighted == {day: pytest.approx(0.01375), next_day: pytest.approx(0.01)}
+    plain = performance.manager_daily_returns_equal_weight(held, asset_returns, portfolios)
+    assert {r["date"]: r["daily_return"] for r in plain.collect()} == {day: pytest.approx(-0.005), next_day: pytest.approx(0.01)}
+
+
+def test_best_managers_keep_ties(spark):
+    quarterly = spark.createDataFrame([(m, 2024, 2, r) for m, r in enumerate([0.3, 0.1, 0.3, None, 0.2, 0.1], 1)],
+                                      "manager_id long, year int, quarter int, quarterly_return double")
+    managers = spark.range(1, 7).selectExpr("id AS manager_id", "concat('Firm ', id) AS firm_name", "'any' AS strategy_type")
+    top = performance.top_managers(quarterly, managers, k=4)
+    assert sorted((r["rank"], r["firm_name"]) for r in top.collect()) == [
+        (1, "Firm 1"), (1, "Firm 3"), (3, "Firm 5"), (4, "Firm 2"), (4, "Firm 6")]
+    assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_provider_payloads(spark):
+    """Made-up responses of every kind, with what each of them yields."""
+    from marketlake.sources import api
+
+    start, end = dt.date(2024, 5, 6), dt.date(2024, 5, 8)
+    body = ('{"meta":{"symbol":"KITE"},"bars":[{"t":"2024-05-05","c":1},{"t":"2024-05-06","o":1,"h":3,"l":0.5,"c":"2.5","v":7},'
+            '{"t":"2024-05-08","c":null},{"t":"2024-05-09","c":4}]}')
+    answers = [(200, body), (200, '{"bars":[]}'), (200, '{"bars":[{"t"'), (429, "slow down"), (None, None)]
+    responses = spark.createDataFrame([(i, "kite", start, end, T0, *a) for i, a in enumerate(answers)], schemas.API_RESPONSES)
+    bars = sorted(api.api_payload_scan(responses).collect(), key=lambda r: r["date"])
+    assert [tuple(r) for r in bars] == [(0, "kite", start, 1.0, 3.0, 0.5, 2.5, 7.0), (0, "kite", end, None, None, None, None, None)]
+    failed = {r["request_id"]: r["reason"] for r in api.api_fetch_failures(responses).collect()}
+    assert failed == {1: "no_data", 2: "malformed", 3: "http_429", 4: "no_response"}

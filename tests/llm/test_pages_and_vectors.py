@@ -98,3 +98,28 @@ def test_top_k_equals_brute_force(spark, tmp_path):
         want += [(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(best)]
     assert sorted(map(tuple, found)) == want
     assert vector_search.top_k(frame.limit(0), frame.limit(0), str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 8])
+def test_pages_without_an_article_lose_what_their_neighbours_share(spark, monkeypatch, partitions):
+    """Made-up pages of one host; the result doesn't depend on how Spark deals them out."""
+    rows = [(i, f"http://h.example/p{i}", f"<body><div>Site name</div><p>Text {i}</p><p>All rights reserved</p></body>") for i in range(8)]
+    rows += [(8, "http://h.example/p7x", rows[7][2])]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+        expected = {i: f"Text {min(i, 7)}" for i in range(9)}
+        assert {r["page_id"]: r["text"] for r in page_text.extract_pages(pages).collect()} == expected
+        monkeypatch.setattr(page_text, "PAGES_PER_GROUP", 3)
+        assert {r["page_id"]: r["text"] for r in page_text.extract_pages(pages).collect()}.keys() == expected.keys()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_furniture_inside_an_article_goes_by_parts_of_its_class_names(spark):
+    kept = '<section id="related-work"><h2>Related work</h2></section><div class="no-sidebar">Wide</div><header>Title</header>'
+    gone = "".join(f'<div class="{c}">gone</div>' for c in ("ad-slot", "comment-list", "cookie-banner", "share_buttons", "related-posts x", "site-notice"))
+    html = f'<body class="has-sidebar"><article class="post ad-free">{kept}{gone}<p>End</p><footer>gone</footer></article></body>'
+    found = page_text.extract_pages(spark.createDataFrame([(1, None, html)], "page_id long, url string, html string")).first()
+    assert found["text"] == "Related work\nWide\nTitle\nEnd"

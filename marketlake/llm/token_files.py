@@ -110,7 +110,7 @@ class CachedEncoder:
         It is lower-cased here where that equals the library's normal form. Marks then become words of
         their own, neighbouring ones together, so that fewer different words are left.
         """
-        for space in SPACES:
+        for space in SPACES[:5] if text.isascii() else SPACES:
             text = text.replace(space, " ")
         try:
             kinds = text.encode("latin-1").translate(CHARACTER_KINDS)
@@ -137,11 +137,12 @@ class CachedEncoder:
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.cache) > CACHE_ENTRIES:
             self.cache = {"": b""}
-        new = set(words).difference(self.cache)
-        if new:
-            self._learn(new)
+        known = list(map(self.cache.get, words))
+        if None in known:
+            self._learn({w for w, ids in zip(words, known) if ids is None})
+            known = [self.cache[w] if ids is None else ids for w, ids in zip(words, known)]
         # Arrow lays out every word's ids in the order of the texts.
-        found = pa.array([self.cache[w] for w in words], pa.binary()).take(coded.indices)
+        found = pa.array(known, pa.binary()).take(coded.indices)
         ends = np.frombuffer(found.buffers()[1] or bytes(4), np.int32)[:len(found) + 1] // 4
         tokens = np.frombuffer(found.buffers()[2] or b"", "<u4")[:ends[-1]]
         text_ends = ends[split.offsets.to_numpy()]

@@ -7,6 +7,7 @@ must refuse.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -70,6 +71,7 @@ REFERENCES = [
     Reference("portfolio_holdings", "asset_id", "assets", "asset_id"),
     Reference("dividends", "asset_id", "assets", "asset_id"),
     Reference("portfolio_targets", "portfolio_id", "portfolios", "portfolio_id"),
+    Reference("market_prices", "asset_id", "assets", "asset_id"),
 ]
 
 
@@ -134,9 +136,14 @@ def unique_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per reference, each non-NULL child value with no parent row and how many child rows hold it."""
+    """Per reference, each non-NULL child value with no parent row and how many child rows hold it.
+
+    References of tables that aren't given are passed over.
+    """
     parts = []
     for ref in REFERENCES:
+        if ref.child not in tables:
+            continue
         parents = tables[ref.parent].select(F.col(ref.parent_column).alias("_id")).distinct()
         parts.append(
             tables[ref.child]
@@ -157,16 +164,23 @@ class SchemaViolation(ValueError):
     """Tables about to be published break the schema's rules."""
 
 
-def load_order() -> list[str]:
-    """The tables, parents before the children that refer to them."""
-    order, left = [], list(dict.fromkeys(name for name, _ in UNIQUE_KEYS))
+def parents_first(names: Iterable[str], references: list[Reference] = REFERENCES) -> list[str]:
+    """The tables, parents before the children that refer to them. Raises ``ValueError`` if they refer in a circle."""
+    order, left = [], list(dict.fromkeys(names))
     while left:
-        name = next(n for n in left if all(r.parent in order for r in REFERENCES if r.child == n))
-        order.append(name)
-        left.remove(name)
+        ready = [n for n in left if not any(r.parent in left for r in references if r.child == n)]
+        if not ready:
+            raise ValueError(f"tables refer to each other in a circle: {', '.join(left)}")
+        order += ready
+        left = [n for n in left if n not in ready]
     return order
 
 
+def load_order() -> list[str]:
+    """The schema's dimension and fact tables, parents first."""
+    return parents_first(name for name, _ in UNIQUE_KEYS)
+
+
 def _repeated_key(rows: DataFrame, name: str) -> DataFrame:
     """Add ``repeated_key``: whether the row shares a complete key with another row."""
     rows = rows.withColumn("repeated_key", F.lit(False))
@@ -216,56 +230,34 @@ def require_valid(tables: dict[str, DataFrame]) -> None:
             raise SchemaViolation(f"{audit.__name__}: {found}")
 
 
-def cascade_delete(tables: dict[str, DataFrame], deleted_managers: DataFrame, deleted_assets: DataFrame,
-                   stored_prices: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Delete managers and assets and everything that depends on them, as cascading keys would.
+def cascade_delete(tables: dict[str, DataFrame], requested: dict[str, DataFrame],
+                   references: list[Reference] = REFERENCES) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Delete rows and everything that depends on them, as cascading keys would: (removed, surviving) rows per table.
 
-    ``deleted_managers`` and ``deleted_assets`` hold the ids to delete (column ``manager_id`` /
-    ``asset_id``); only ids present in their tables delete anything. Returns the removed rows
-    (table_name, id, detail) and the surviving tables (including the price store when given).
-    Descendants are found with semi-joins and removed with anti-joins; no table is collected.
+    ``requested`` maps a table to the keys to delete from it, in one column named as the table's own. A row goes
+    if its key is requested or a row that it refers to goes, whatever the depth; ``references`` lists who refers
+    to whom. Unknown and null keys delete nothing. No table is collected.
     """
-    managers, portfolios, assets = tables["managers"], tables["portfolios"], tables["assets"]
-    gone_managers = managers.join(deleted_managers.select("manager_id").distinct(), "manager_id", "left_semi")
-    gone_assets = assets.join(deleted_assets.select("asset_id").distinct(), "asset_id", "left_semi")
-    manager_ids = gone_managers.select("manager_id").distinct()
-    asset_ids = gone_assets.select("asset_id").distinct()
-    gone_portfolios = portfolios.join(manager_ids, "manager_id", "left_semi")
-    portfolio_ids = gone_portfolios.select("portfolio_id").distinct()
-
-    holdings = tables["portfolio_holdings"]
-    holdings_gone = holdings.join(portfolio_ids, "portfolio_id", "left_semi").unionByName(
-        holdings.join(portfolio_ids, "portfolio_id", "left_anti").join(asset_ids, "asset_id", "left_semi")
-    )
-    targets_gone = tables["portfolio_targets"].join(portfolio_ids, "portfolio_id", "left_semi")
-    dividends_gone = tables["dividends"].join(asset_ids, "asset_id", "left_semi")
+    removed, surviving = {}, {}
+    for name in parents_first(tables, references):
+        keys = [(requested[name].columns[0], requested[name])] if name in requested else []
+        keys += [(r.column, removed[r.parent].select(F.col(r.parent_column).alias(r.column)))
+                 for r in references if r.child == name and r.parent in removed]
+        rows, goes = tables[name], F.lit(False)
+        for i, (column, gone) in enumerate(keys):
+            rows = rows.join(gone.select(column).distinct().withColumn(f"_gone{i}", F.lit(True)), column, "left")
+            goes = goes | F.col(f"_gone{i}").isNotNull()
+        columns = tables[name].columns
+        removed[name], surviving[name] = rows.filter(goes).select(*columns), rows.filter(~goes).select(*columns)
+    return removed, surviving
 
-    def removed(name: str, df: DataFrame, id_col: str, detail: Column | None = None) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("table_name"), F.col(id_col).cast("long").alias("id"),
-            (detail if detail is not None else F.lit(None)).cast("string").alias("detail"),
-        )
 
-    report = reduce(DataFrame.unionByName, [
-        removed("managers", gone_managers, "manager_id"),
-        removed("portfolios", gone_portfolios, "portfolio_id"),
-        removed("assets", gone_assets, "asset_id"),
-        removed("portfolio_holdings", holdings_gone, "portfolio_id", F.col("asset_id")),
-        removed("portfolio_targets", targets_gone, "portfolio_id", F.col("asset_class")),
-        removed("dividends", dividends_gone, "dividend_id"),
-    ])
-    survivors = {
-        "managers": managers.join(manager_ids, "manager_id", "left_anti"),
-        "portfolios": portfolios.join(manager_ids, "manager_id", "left_anti"),
-        "assets": assets.join(asset_ids, "asset_id", "left_anti"),
-        "portfolio_holdings": holdings.join(portfolio_ids, "portfolio_id", "left_anti")
-        .join(asset_ids, "asset_id", "left_anti"),
-        "portfolio_targets": tables["portfolio_targets"].join(portfolio_ids, "portfolio_id", "left_anti"),
-        "dividends": tables["dividends"].join(asset_ids, "asset_id", "left_anti"),
-    }
-    if stored_prices is not None:
-        survivors["market_prices"] = stored_prices.join(asset_ids, "asset_id", "left_anti")
-    return report, survivors
+def removed_keys(removed: dict[str, DataFrame]) -> DataFrame:
+    """One row per removed row: table_name, id (the row's first column) and detail (the rest of its key, or null)."""
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).cast("long").alias("id"),
+                    (F.col(rows.columns[1]) if ROW_KEY_COLUMNS.get(name, 1) > 1 else F.lit(None)).cast("string").alias("detail"))
+        for name, rows in removed.items()])
 
 
 def assign_keys(new_tickers: DataFrame, assets: DataFrame) -> DataFrame:

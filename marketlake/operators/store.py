@@ -1,21 +1,27 @@
 """The stored price table: one row per (asset_id, price_date), last arrival wins.
 
 The merge is a pure DataFrame function. Writing it is separate: the store is Parquet partitioned
-by month (``price_month`` = yyyymm), files sorted by (asset_id, price_date), and a merge rewrites
-only the months a batch touches, using dynamic partition overwrite. Each stored row keeps the
-landed row it came from (lineage), so an incremental load can apply a bar only when it arrived
-later than the stored one.
+by month (``price_month`` = yyyymm) and range of asset ids (``asset_range``), files sorted by (asset_id,
+price_date). A merge rewrites only the parts a batch touches, using dynamic partition overwrite, so
+correcting one asset leaves the rest of its month alone. Each stored row keeps the landed row it came
+from (lineage), so an incremental load can apply a bar only when it arrived later than the stored one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import cleaning, mapping, validation
 
 KEY = ["asset_id", "price_date"]
+PARTS = ["price_month", "asset_range"]
+# About 200,000 rows a part in a month of trading days. Stores already written depend on it.
+ASSETS_PER_RANGE = 10_000
 _VALUES = ["open", "high", "low", "close", "volume"]
 
 
@@ -74,32 +80,34 @@ def merge_batch_wins(target: DataFrame, batch: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- writing the store
 
 
-def with_month(store: DataFrame) -> DataFrame:
-    return store.withColumn(
-        "price_month", (F.year("price_date") * 100 + F.month("price_date")).cast("int")
-    )
+def with_parts(store: DataFrame) -> DataFrame:
+    """Stored rows with the month and asset range that name their part of the store."""
+    return store.withColumns({
+        "price_month": (F.year("price_date") * 100 + F.month("price_date")).cast("int"),
+        "asset_range": F.floor(F.col("asset_id") / ASSETS_PER_RANGE).cast("int"),
+    })
 
 
-def write_store(store: DataFrame, path: str, months_only: bool = False) -> None:
-    """Write stored rows partitioned by month; with ``months_only`` replace just the months present.
+def write_store(store: DataFrame, path: str, parts_only: bool = False) -> None:
+    """Write stored rows partitioned by month and asset range; with ``parts_only`` replace just the parts present.
 
     Rows are range-partitioned on (price_month, asset_id), so write tasks stay balanced however
     many assets a month holds, and each file is sorted by (asset_id, price_date).
     """
-    out = with_month(store).select(*schemas.PRICE_STORE.fieldNames())
+    out = with_parts(store).select(*schemas.PRICE_STORE.fieldNames())
     writer = (
         out.repartitionByRange("price_month", "asset_id")
-        .sortWithinPartitions("price_month", *KEY)
+        .sortWithinPartitions(*PARTS, *KEY)
         .write.mode("overwrite")
-        .partitionBy("price_month")
+        .partitionBy(*PARTS)
     )
-    if months_only:
+    if parts_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table with lineage (and its partition column); empty where nothing was stored yet."""
+    """The stored table with lineage (and its partition columns); empty where nothing was stored yet."""
     if not store_exists(spark, path):
         return spark.createDataFrame([], schemas.PRICE_STORE)
     return spark.read.schema(schemas.PRICE_STORE).parquet(path)
@@ -115,27 +123,32 @@ def store_exists(spark: SparkSession, path: str) -> bool:
 def merge_into_store(spark: SparkSession, path: str, batch: DataFrame, later_wins: bool) -> int:
     """Merge a batch of stored rows (with lineage) into the store at ``path``, in place.
 
-    Only the months the batch touches are read and rewritten. The merged months are first
+    Only the parts the batch touches are read and rewritten. The merged parts are first
     checkpointed to the shared folder, so the overwrite never reads the files it replaces and a
-    lost executor recomputes from the checkpoint. Returns the number of months rewritten.
+    lost executor recomputes from the checkpoint. A new store has nothing to replace and is written
+    directly. Returns the number of parts written.
     """
-    # One row per key from here on, and evaluated once for both the month list and the merge.
-    batch = with_month(latest_arrivals(batch)).persist()
+    # One row per key from here on, and evaluated once for both the list of parts and the merge.
+    batch = with_parts(latest_arrivals(batch)).persist()
     try:
-        return _merge_months(spark, path, batch, later_wins)
+        parts = [tuple(r) for r in batch.select(*PARTS).distinct().collect()]
+        if parts and store_exists(spark, path):
+            merge = merge_later_wins if later_wins else merge_batch_wins
+            target = read_store(spark, path).filter(_in_parts(parts))
+            write_store(merge(target, batch).checkpoint(eager=True), path, parts_only=True)
+        elif parts:
+            write_store(batch, path)
+        return len(parts)
     finally:
         batch.unpersist()
 
 
-def _merge_months(spark: SparkSession, path: str, batch: DataFrame, later_wins: bool) -> int:
-    months = sorted(r[0] for r in batch.select("price_month").distinct().collect())
-    if not months:
-        return 0
-    if store_exists(spark, path):
-        target = read_store(spark, path).filter(F.col("price_month").isin(months))
-    else:
-        target = spark.createDataFrame([], schemas.PRICE_STORE)
-    merge = merge_later_wins if later_wins else merge_batch_wins
-    merged = merge(target, batch).checkpoint(eager=True)
-    write_store(merged, path, months_only=True)
-    return len(months)
+def _in_parts(parts: list[tuple[int, int]]) -> Column:
+    """Whether a stored row lies in one of the parts, on partition columns alone, so that no other part is read."""
+    ranges: dict[int, list[int]] = {}
+    for month, assets in sorted(parts):
+        ranges.setdefault(month, []).append(assets)
+    months: dict[tuple[int, ...], list[int]] = {}
+    for month, assets in ranges.items():
+        months.setdefault(tuple(assets), []).append(month)
+    return reduce(or_, [F.col("price_month").isin(m) & F.col("asset_range").isin(*a) for a, m in months.items()])

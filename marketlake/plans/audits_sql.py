@@ -65,7 +65,7 @@ FOREIGN_KEY_AUDIT_SQL = " UNION ALL ".join(
     f"SELECT '{r.child}' AS child_table, '{r.column}' AS child_column, CAST({r.column} AS BIGINT) AS missing_id, "
     f"count(*) AS rows FROM {r.child} c WHERE {r.column} IS NOT NULL AND NOT EXISTS "
     f"(SELECT 1 FROM {r.parent} p WHERE p.{r.parent_column} = c.{r.column}) GROUP BY {r.column}"
-    for r in REFERENCES
+    for r in REFERENCES if r.child in _FIRST_COLUMNS
 )
 
 

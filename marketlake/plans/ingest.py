@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -13,7 +13,7 @@ from marketlake.operators import cleaning, mapping, quality, returns, store
 from marketlake.plans.prices import valid_bars
 from marketlake.session import new_work_dir, shared_dir
 from marketlake.sources import Tables
-from marketlake.sources.csv_files import read_price_lines
+from marketlake.sources.csv_files import LOADED_FILES, new_files, read_price_lines
 
 log = logging.getLogger(__name__)
 
@@ -127,17 +127,30 @@ def read_file_feed(spark: SparkSession, sources: list[str], received_at: str = "
 
 def load_price_files(spark: SparkSession, sources: list[str], assets: DataFrame, store_path: str, report_dir: str,
                      received_at: str = "1970-01-01 00:00:00", dated_by: str | None = None,
-                     strict: bool = False) -> DataFrame:
+                     strict: bool = False, loaded_files: str | None = None) -> DataFrame:
     """Load headed price files into the store in one call, and return the stored table.
 
     ``sources`` are files or folders of files. Sources that can't be read are written to
     ``source_failures`` under ``report_dir`` and counted in the run summary; the others are loaded.
     ``received_at`` and ``dated_by`` order the files, as in ``read_file_feed``.
+
+    ``loaded_files`` is a folder that remembers, from call to call, which files the store has taken. A file listed
+    there with the same size and time isn't opened again, so the same folders can be passed every day. Files are
+    listed once the store holds them; those that can't be read are tried again next time.
     """
+    fresh: list[Row] = []
+    if loaded_files:
+        known = store.store_exists(spark, loaded_files)
+        loaded = spark.read.schema(LOADED_FILES).parquet(loaded_files) if known else spark.createDataFrame([], LOADED_FILES)
+        fresh, others = new_files(spark, sources, loaded)
+        sources = others + [row["path"] for row in fresh]
     feed, failures = read_file_feed(spark, sources, received_at, dated_by)
     failures.write.mode("overwrite").parquet(f"{report_dir}/source_failures")
-    failed = spark.read.schema(failures.schema).parquet(f"{report_dir}/source_failures").count()
-    return run_price_load(spark, feed, assets, store_path, report_dir, source_failures=failed, strict=strict)
+    failed = spark.read.schema(failures.schema).parquet(f"{report_dir}/source_failures")
+    stored = run_price_load(spark, feed, assets, store_path, report_dir, source_failures=failed.count(), strict=strict)
+    if fresh:
+        spark.createDataFrame(fresh, LOADED_FILES).join(failed, "path", "left_anti").write.mode("append").parquet(loaded_files)
+    return stored
 
 
 def stored_prices(tables: Tables) -> DataFrame:

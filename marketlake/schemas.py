@@ -56,6 +56,7 @@ PRICE_STORE = T.StructType(
         T.StructField("src_file", T.StringType()),
         T.StructField("src_line_no", T.LongType()),
         T.StructField("price_month", T.IntegerType()),
+        T.StructField("asset_range", T.IntegerType()),
     ]
 )
 

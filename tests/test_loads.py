@@ -108,6 +108,35 @@ def test_files_load_into_the_store_in_one_call(spark):
     assert spark.read.parquet(f"{root}/out/reports/unmapped_tickers").first()["ticker"] == 'Q"X,Y'
 
 
+def test_files_loaded_before_are_not_opened_again(spark):
+    root = tempfile.mkdtemp(prefix="deliveries-")
+    folder, header = f"{root}/in", "ticker,date,open,high,low,close,volume\n"
+    os.makedirs(folder)
+
+    def deliver(name, text):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
+            handle.write(text)
+
+    def load():
+        stored = load_price_files(spark, [folder, f"{root}/gone.csv"], _assets(spark), f"{root}/prices", f"{root}/reports",
+                                  loaded_files=f"{root}/loaded")
+        runs = spark.read.parquet(f"{root}/reports/run_summary").orderBy("finished_at").collect()
+        return {str(r["price_date"]): float(r["close"]) for r in stored.collect()}, runs[-1]["extracted"], runs[-1]["source_failures"]
+
+    # Made-up files; the first has a name that looks like a pattern, the last lacks a header at first.
+    deliver("a[1] {x}.csv", header + "AAA,2024-03-04,7,9,6,8,40\n")
+    deliver("c.csv", "AAA,2024-03-06,7,9,6,8,40\n")
+    assert load() == ({"2024-03-04": 8.0}, 1, 2)
+    deliver("b.csv", header + "AAA,2024-03-05,7,9,6,8.5,40\nAAA,2024-03-04,7,9,6,7,40\n")
+    deliver("c.csv", header + "AAA,2024-03-06,7,9,6,8,40\n")
+    days = {"2024-03-04": 7.0, "2024-03-05": 8.5, "2024-03-06": 8.0}
+    assert load() == (days, 3, 1)
+    assert load() == (days, 0, 1)
+    # A file that can't be opened any more does no harm once loaded; one delivered anew is read again.
+    deliver("b.csv", header + "AAA,2024-03-05,7,9,6,8.75,40\n")
+    assert load() == (days | {"2024-03-05": 8.75}, 1, 1)
+
+
 def test_analytics_read_an_existing_store_and_no_feed(spark):
     work = tempfile.mkdtemp(prefix="store-")
     _load(spark, work, [("aaa", "2024-03-04", "7", "9", "6", "8.25", "40"), ("aaa", "2024-03-05", "7", "9", "6", "8.5", "40")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 
 from hypothesis import HealthCheck, given, settings
@@ -54,6 +55,20 @@ def test_upsert_is_idempotent_and_nulls_overwrite(spark):
     assert store.merge_into_store(spark, path, batch.limit(0), later_wins=False) == 0
 
 
+def test_a_correction_rewrites_only_its_part_of_the_month(spark):
+    path = tempfile.mkdtemp(prefix="store-") + "/prices"
+    far = 3 * store.ASSETS_PER_RANGE
+    first = _stored(spark, [(1, 2, 10.0, 0), (far, 2, 20.0, 0), (far + 1, 3, 30.0, 0)])
+    assert store.merge_into_store(spark, path, first, later_wins=True) == 2
+    files = lambda: {f for f in glob.glob(f"{path}/*/*/*.parquet")}
+    before = files()
+    assert store.merge_into_store(spark, path, _stored(spark, [(far, 2, 21.0, 9)]), later_wins=True) == 1
+    assert {f.split("/")[-2] for f in before - files()} == {"asset_range=3"}
+    assert {f for f in before if "asset_range=0" in f} <= files()
+    closes = {r["asset_id"]: float(r["close"]) for r in store.read_store(spark, path).collect()}
+    assert closes == {1: 10.0, far: 21.0, far + 1: 30.0}
+
+
 text = st.one_of(st.none(), st.sampled_from(["", "NA", "nan", "abc", "1.2.3", " 7 ", "-1", "0", "12.5", "1e2"]))
 
 

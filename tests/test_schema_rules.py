@@ -89,3 +89,28 @@ def test_the_load_publishes_valid_tables(spark, sf0001):
         given = spark.read.parquet(f"{sf0001}/{name}.parquet").distinct()
         assert rows.exceptAll(given).count() == 0
         assert rows.count() + refused.filter(refused.table_name == name).count() == given.count()
+
+
+def test_deletes_cascade_along_the_references(spark):
+    tables = _tables(spark)
+    # A made-up table two steps below managers, known by its reference alone.
+    tables["fees"] = spark.createDataFrame([(100, 10), (101, 12), (102, None)], "fee_id long, portfolio_id long")
+    references = [*integrity.REFERENCES, integrity.Reference("fees", "portfolio_id", "portfolios", "portfolio_id")]
+    requested = {"managers": spark.createDataFrame([(1,), (1,), (77,), (None,)], "manager_id long"),
+                 "assets": spark.createDataFrame([(8,)], "asset_id long")}
+    removed, surviving = integrity.cascade_delete(tables, requested, references)
+    gone = sorted(tuple(r) for r in integrity.removed_keys(removed).fillna("-").collect())
+    assert gone == sorted([
+        ("managers", 1, "-"), ("managers", 1, "-"), ("portfolios", 10, "-"), ("portfolios", 11, "-"), ("assets", 8, "-"),
+        ("portfolio_holdings", 10, "5"), ("portfolio_holdings", 10, "5"), ("portfolio_holdings", 10, "7"),
+        ("portfolio_holdings", 11, "5"), ("dividends", 3, "-"), ("portfolio_targets", 10, "Cash"), ("fees", 100, "-")])
+    assert sorted(r["fee_id"] for r in surviving["fees"].collect()) == [101, 102]
+    for name, rows in tables.items():
+        assert surviving[name].columns == rows.columns
+        assert surviving[name].count() + removed[name].count() == rows.count()
+
+
+def test_tables_that_refer_in_a_circle_are_refused():
+    circle = [integrity.Reference("a", "b_id", "b", "b_id"), integrity.Reference("b", "a_id", "a", "a_id")]
+    with pytest.raises(ValueError, match="circle"):
+        integrity.parents_first(["a", "b"], circle)

@@ -113,8 +113,9 @@ def compare_edits(docs: DataFrame, work_dir: str, id_column: str = "doc_id", tex
 
     Returns (id, n_chars, edited_text, fingerprint, edited_fingerprint, near_edited, near_next). Documents
     follow each other by descending id, the first after the last; floor(n_chars / 3) characters are
-    replaced by as many of the next, or by all it has. Null texts are empty, rows without an id are
-    left out, and ids are expected once: of a repeated id, each row meets each row of the next id.
+    replaced by as many of the next, or by all it has. Null texts are empty and rows without an id are
+    left out; every other row gives one row. Rows with the same id are all followed by the next smaller
+    id; if that is repeated too, by the row of it whose beginning sorts first.
     ``work_dir`` is a new folder that all executors share; it receives the order of the ids.
     """
     spark = docs.sparkSession
@@ -126,13 +127,14 @@ def compare_edits(docs: DataFrame, work_dir: str, id_column: str = "doc_id", tex
     order = spark.read.schema("id long, next_id long").parquet(f"{work_dir}/order")
     third = lambda text: F.floor(F.length(text) / 3).cast("int")
 
-    wanted = texts.select("id", third(F.col("text")).alias("n")).join(order, "id").select(
+    wanted = texts.groupBy("id").agg(F.max(third(F.col("text"))).alias("n")).join(order, "id").select(
         F.col("next_id").alias("to"), F.col("id").alias("of"), "n")
     beginnings = rows.join(wanted, F.col("id") == F.col("to")).select(
-        "of", F.expr("left(text, n)").alias("beginning"), F.col("fingerprint").alias("next_fingerprint"))
+        "of", F.struct(F.expr("left(text, n)").alias("beginning"), F.col("fingerprint").alias("next_fingerprint")).alias("next")
+    ).groupBy("of").agg(F.min("next").alias("next")).select("of", "next.*")
     kept = F.col("n_chars") - third(F.col("text"))
     both = rows.join(beginnings, F.col("id") == F.col("of")).withColumn("n_chars", F.length("text").cast("long"))
-    edited = both.withColumn("edited_text", F.concat(F.substring(F.col("text"), F.lit(1), kept.cast("int")), "beginning"))
+    edited = both.withColumn("edited_text", F.concat(F.substring(F.col("text"), F.lit(1), kept.cast("int")), F.left("beginning", third(F.col("text")))))
     found = edited.select("id", "n_chars", "edited_text", "next_fingerprint", "fingerprint",
                           fingerprint(F.col("edited_text")).alias("edited_fingerprint"))
     return found.select(F.col("id").alias(id_column), "n_chars", "edited_text", "fingerprint", "edited_fingerprint",

@@ -108,13 +108,20 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_chars: int =
     own. ``weights`` maps sources to whole parts; a source it doesn't name has one part. Without
     it, ``root_weights`` applies. A document belongs to the block in which it starts.
 
-    Inside a source the order is that of a hash of the id. Positions come from sums per bucket of
+    Inside a source the order is that of a hash of the id, or of the text where there is no id. Positions come from sums per bucket of
     about ``ROWS_PER_BUCKET`` rows, so a source of any size is spread over many tasks.
     """
     ours = ["mix_weight", "mix_slot", "mix_offset"]
     docs = docs.drop(*ours)
+    names = docs.columns
+    # Numbered columns can't clash with those added on the way.
+    numbered = {name.lower(): f"c{i}" for i, name in enumerate(names)}
+    source_column, text_column, id_column = (numbered[c.lower()] for c in (source_column, text_column, id_column))
+    docs = docs.toDF(*numbered.values())
     source, size = F.col(source_column), F.coalesce(F.length(text_column), F.lit(0)).cast("long") + 1
-    sizes = {r[0]: (r[1], r[2]) for r in docs.groupBy(source).agg(F.count("*"), F.sum(size)).collect()}
+    # In a fixed order, as equal deadlines go to the earlier source.
+    by_source = docs.groupBy(source).agg(F.count("*"), F.sum(size)).orderBy(source).collect()
+    sizes = {r[0]: (r[1], r[2]) for r in by_source}
     buckets = max([1, *(-(-n // ROWS_PER_BUCKET) for n, _ in sizes.values())])
     parts = root_weights({s: n for s, (_, n) in sizes.items()}) if weights is None else {
         s: int(weights.get(s, 1)) for s in sizes}
@@ -123,7 +130,7 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_chars: int =
     schedule = Schedule(parts, {s: -(-n // block_chars) for s, (_, n) in sizes.items()})
     total = sum(parts.values())
 
-    order = F.xxhash64(F.col(id_column).cast("string"))
+    order = F.xxhash64(F.coalesce(F.col(id_column).cast("string"), F.col(text_column)))
     keyed = docs.withColumns({"_source": source, "_size": size, "_order": order,
                               "_bucket": F.floor((order.cast("double") / 2.0**64 + 0.5) * buckets)})
     light = docs.select(source.alias("_source"), size.alias("_size"),
@@ -148,4 +155,4 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_chars: int =
 
     found = placed.withColumns({"mix_slot": slot("_source", F.floor(F.col("mix_offset") / block_chars)),
                                 "mix_weight": weight("_source")})
-    return found.select(*docs.columns, *ours)
+    return found.select(*docs.columns, *ours).toDF(*names, *ours)

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+import xxhash
 from pyspark.sql import functions as F
 
 from marketlake.llm import graph, language_model, minhash, mixing, simhash, toxicity
@@ -171,3 +172,35 @@ def test_mixture_stays_within_a_block_of_its_weights(spark):
     assert mixed.count() == 602 and mixed.columns[:3] == ["doc_id", "source", "text"]
     assert mixed.groupBy("mix_slot").agg(F.countDistinct(F.coalesce("source", F.lit("-"))).alias("n")).filter("n > 1").count() == 0
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_every_document_has_its_place_in_the_mixture(spark):
+    # Repeated and missing ids, missing texts, and columns named like those that the operator works with.
+    rows = [(None if i % 5 == 0 else i % 200, f"s{i % 3}", None if i % 11 == 0 else "ab " * (i * 7 % 40) + str(i), i, -i)
+            for i in range(1, 700)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, _size long, c0 long")
+    parts = {"s0": 3, "s1": 2, "s2": 1}
+    found = mixing.mix_sources(docs, parts, block_chars=300).collect()
+    assert sorted(tuple(r)[3:5] for r in found) == sorted(r[3:] for r in rows)
+
+    def order(row):
+        key = row["text"] if row["doc_id"] is None else str(row["doc_id"])
+        number = 42 if key is None else xxhash.xxh64_intdigest(key.encode(), seed=42)
+        return number - (1 << 64) if number >= 1 << 63 else number
+
+    sizes = {s: sum(len(r["text"] or "") + 1 for r in found if r["source"] == s) for s in parts}
+    schedule = mixing.Schedule(parts, {s: -(-n // 300) for s, n in sizes.items()})
+    for source in parts:
+        at, last = 0, None
+        for row in sorted((r for r in found if r["source"] == source), key=lambda r: r["mix_offset"]):
+            assert (row["mix_offset"], row["mix_slot"]) == (at, schedule.slot(source, at // 300))
+            assert last is None or last <= order(row)
+            at, last = at + len(row["text"] or "") + 1, order(row)
+
+
+def test_rows_with_the_same_id_are_fingerprinted_once_each(spark, tmp_path):
+    rows = [(1, "one " * 9), (1, "uno " * 30), (2, "two " * 12), (2, "dos " * 3), (2, "dos " * 3), (3, "three " * 10), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r["doc_id"], r["edited_text"]) for r in minhash.compare_edits(docs, str(tmp_path)).collect())
+    following = {3: "dos " * 3, 2: "one " * 9, 1: "three " * 10}
+    assert found == Counter((i, t[:len(t) - len(t) // 3] + following[i][:len(t) // 3]) for i, t in rows if i)

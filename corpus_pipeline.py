@@ -39,11 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their place in the mixture, which is the order of mix_slot and mix_offset.
-
-    The files are written in that order too, but Spark may read them in another.
-    """
-    return mixing.mix_sources(docs).drop("mix_weight").orderBy(*MIX_ORDER)
+    """All documents with their place in the mixture, which is the order of mix_slot and mix_offset."""
+    return mixing.mix_sources(docs).drop("mix_weight")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

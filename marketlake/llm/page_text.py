@@ -2,9 +2,10 @@
 
 Pages whose URLs are close share a template. Each page is turned into lines of text, its lines are
 aligned with those of the nearest page by their longest common subsequence, and shared lines are
-deleted. What a page itself declares takes precedence: text inside an ``article`` or ``main`` element
-is content even if another page repeats it, and menus, adverts, forms and the like are none even if
-unique. Layout names also sit on wrappers around the whole page, so an element that holds an
+deleted. What is left is then checked against what the page declares: an ``article`` or ``main`` element
+with lines of the page's own is content as a whole, even lines that another page repeats, and text outside
+such elements isn't. One that the nearest page repeats whole, such as a teaser, goes, unless the page has no
+other. Menus, adverts, forms and the like are no content even if unique. Layout names also sit on wrappers around the whole page, so an element that holds an
 ``article`` or ``main`` is never left out for its name, nor is a form, header or footer that does.
 
 Pages of a host are compared within groups that depend on the pages alone: the result is the same
@@ -29,6 +30,7 @@ FURNITURE_TAGS = {"aside", "button", "dialog", "head", "iframe", "menu", "nav",
 # Parts of a class name that say how a layout is made, not what an element holds: no-sidebar, ad-free.
 LAYOUT_PARTS = {"no", "has", "with", "without", "free"}
 PAGES_PER_GROUP = 500
+COPIES_PER_BATCH = 200
 MOST_BROADCAST_HOSTS = 100_000
 HEADED_TAGS = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}  # in an article, their ids are link targets
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -43,14 +45,17 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
 
 
 class PageLines(HTMLParser):
-    """Text blocks of a page: ``lines`` of (is content, text), in page order, furniture left out."""
+    """Text blocks of a page: ``lines`` of (content element, text), in page order, furniture left out.
+
+    Outermost content elements are numbered from 1; text outside them has 0.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[bool, str]] = []
+        self.lines: list[tuple[int, str]] = []
         # Tag, opens furniture, opens content, and for possible furniture the number of lines before it.
         self.stack: list[tuple[str, bool, bool, int | None]] = []
-        self.furniture = self.content = self.possible = 0
+        self.furniture = self.content = self.possible = self.elements = 0
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -62,7 +67,7 @@ class PageLines(HTMLParser):
         line = " ".join("".join(self.text).split())
         self.text = []
         if line:
-            self.lines.append((self.content > 0, line))
+            self.lines.append((self.elements if self.content else 0, line))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -81,6 +86,7 @@ class PageLines(HTMLParser):
             self.stack = [(t, f, c, None) for t, f, c, _ in self.stack]
             self.possible = 0
         self.furniture += furniture
+        self.elements += content and not self.content
         self.content += content
         self.possible += possible
         self.stack.append((tag, furniture, content, len(self.lines) if possible else None))
@@ -153,12 +159,14 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[bool, str]], neighbour: list[tuple[bool, str]]) -> str:
-    """Declared content, or without any the lines that the neighbour doesn't share."""
-    if any(content for content, _ in lines):
-        return "\n".join(text for content, text in lines if content)
-    shared = shared_lines([t for _, t in lines], [t for content, t in neighbour if not content])
-    return "\n".join(text for i, (_, text) in enumerate(lines) if i not in shared)
+def main_text(lines: list[tuple[int, str]], neighbour: list[tuple[int, str]]) -> str:
+    """The lines that the neighbour doesn't share, put right by the content elements that the page declares."""
+    declared = any(element for element, _ in lines)
+    shared = shared_lines([t for _, t in lines], [t for element, t in neighbour if declared or not element])
+    if not declared:
+        return "\n".join(text for i, (_, text) in enumerate(lines) if i not in shared)
+    own = {element for i, (element, _) in enumerate(lines) if element and i not in shared}
+    return "\n".join(text for element, text in lines if element and (element in own or not own))
 
 
 def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -179,31 +187,32 @@ def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str
             return pa.record_batch([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(found, pa.string()),
                                     pa.array([len(t) for t in found], pa.int64())], ["id", "url", "text", "n_chars"])
 
+        def waited(neighbour: list[tuple[int, str]]) -> Iterator[pa.RecordBatch]:
+            """The pages that waited for a neighbour: copies of one page, so they share one text."""
+            text = main_text(last, neighbour) if waiting else ""
+            for start in range(0, len(waiting), COPIES_PER_BATCH):
+                yield result([(*page, text) for page in waiting[start:start + COPIES_PER_BATCH]])
+            waiting.clear()
+
         for batch in text_slices(batches, "html"):
             done = []
             for page_id, url, page_host, html in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "group")),
                                                      texts(batch, "html")):
                 lines = PageLines(html).lines
                 if page_host != host:
-                    done += [(i, u, main_text(w, [])) for i, u, w in waiting]
-                    host, waiting, last, before = page_host, [], None, None
-                if lines == last:
-                    lines = last
-                else:
+                    yield from waited([])
+                    host, last, before = page_host, None, None
+                if lines != last:
+                    if last is not None:
+                        yield from waited(lines)
                     before, last = last, lines
-                if any(content for content, _ in lines):
-                    done.append((page_id, url, main_text(lines, [])))
-                elif before is None:
-                    waiting.append((page_id, url, lines))
+                if before is None:
+                    waiting.append((page_id, url))
                 else:
-                    done.append((page_id, url, main_text(lines, before)))
-                if before is not None:
-                    done += [(i, u, main_text(w, last)) for i, u, w in waiting]
-                    waiting = []
+                    done.append((page_id, url, main_text(last, before)))
             if done:
                 yield result(done)
-        if waiting:
-            yield result([(i, u, main_text(w, [])) for i, u, w in waiting])
+        yield from waited([])
 
     url = F.coalesce(F.col(url_column).cast("string"), F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^(?:[^:/?#]+:)?//([^/?#]*)", 1))

@@ -123,3 +123,13 @@ def test_furniture_inside_an_article_goes_by_parts_of_its_class_names(spark):
     html = f'<body class="has-sidebar"><article class="post ad-free">{kept}{gone}<p>End</p><footer>gone</footer></article></body>'
     found = page_text.extract_pages(spark.createDataFrame([(1, None, html)], "page_id long, url string, html string")).first()
     assert found["text"] == "Related work\nWide\nTitle\nEnd"
+
+
+def test_articles_are_compared_with_the_neighbours(spark):
+    """Made-up pages that repeat a teaser in an element of its own, and an article that quotes its neighbour."""
+    page = "<div>Site</div><article><h1>Story {}</h1><p>Quote</p></article><article><p>Read this next</p></article>"
+    rows = [(i, f"http://h.example/{i}", page.format(max(i, 2))) for i in range(1, 5)]
+    rows += [(5, "http://alone.example/", page.format(5))]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {
+        1: "Story 2\nQuote", 2: "Story 2\nQuote", 3: "Story 3\nQuote", 4: "Story 4\nQuote", 5: "Story 5\nQuote\nRead this next"}

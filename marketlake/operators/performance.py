@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import finite_or_null
-from marketlake.operators.skew import salted_join
+from marketlake.operators.skew import join_by_day
 
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.5, 0.95, 0.99]
 
@@ -61,12 +61,12 @@ def portfolio_valuation(holdings: DataFrame, filled: DataFrame, carry_gaps: bool
     closes count. The holdings-to-prices join is salted for widely held assets.
     """
     positions = _position_sizes(holdings)
-    joined = salted_join(positions, filled, "asset_id", ["portfolio_id"])
+    joined = join_by_day(positions, filled, "asset_id", "portfolio_id")
     contribution = F.col("quantity") * F.col("close")
     if not carry_gaps:
         contribution = F.when(F.col("is_observed"), contribution)
     return (
-        joined.groupBy("portfolio_id", "date")
+        joined.groupBy("portfolio_id", "quarter", "date")
         .agg(F.sum(contribution).alias("_value"), F.max("is_observed").alias("_observed"))
         .filter("_observed")
         .select("portfolio_id", "date", F.coalesce(F.col("_value"), F.lit(0.0)).alias("portfolio_value"))
@@ -118,10 +118,10 @@ def portfolio_weighted_return(holdings: DataFrame, asset_returns: DataFrame) ->
     returns = asset_returns.filter(F.col("daily_return").isNotNull()).select(
         "asset_id", F.col("price_date").alias("date"), "daily_return"
     )
-    joined = salted_join(weights, returns, "asset_id", ["portfolio_id"])
-    return joined.groupBy("portfolio_id", "date").agg(
+    joined = join_by_day(weights, returns, "asset_id", "portfolio_id")
+    return joined.groupBy("portfolio_id", "quarter", "date").agg(
         F.try_divide(F.sum(F.col("_w") * F.col("daily_return")), F.sum("_w")).alias("daily_return")
-    )
+    ).drop("quarter")
 
 
 def manager_daily_returns(portfolio_returns: DataFrame, portfolios: DataFrame) -> DataFrame:
@@ -140,8 +140,8 @@ def manager_daily_returns_equal_weight(holdings: DataFrame, asset_returns: DataF
     returns = asset_returns.filter(F.col("daily_return").isNotNull()).select(
         "asset_id", F.col("price_date").alias("date"), "daily_return"
     )
-    joined = salted_join(counts, returns, "asset_id", ["portfolio_id"])
-    per_portfolio = joined.groupBy("portfolio_id", "date").agg(
+    joined = join_by_day(counts, returns, "asset_id", "portfolio_id")
+    per_portfolio = joined.groupBy("portfolio_id", "quarter", "date").agg(
         (F.sum(F.col("_n") * F.col("daily_return")) / F.sum("_n")).alias("daily_return")
     )
     return (

@@ -33,3 +33,21 @@ def salted_join(many: DataFrame, other: DataFrame, key: str, spread_by: list[str
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     )
     return salted_many.join(salted_other.drop("_salts"), [key, "_salt"], how).drop("_salt", "_salts")
+
+
+def join_by_day(many: DataFrame, daily: DataFrame, key: str, owner: str, date: str = "date",
+                rows_per_salt: int = DEFAULT_ROWS_PER_SALT) -> DataFrame:
+    """``many`` joined to the daily rows of its keys, for sums per ``owner`` and day.
+
+    A plain join followed by a sum keeps a total for nearly every owner and day in every task, as each task
+    holds some assets of all owners. Here the daily rows are joined a quarter at a time, as arrays, and dealt by owner
+    and quarter before they are unpacked. Group the result by ``owner``, ``quarter`` and ``date``: those
+    sums need no further shuffle and hold only the days of the owners at hand.
+    """
+    values = [c for c in daily.columns if c not in (key, date)]
+    quarters = daily.groupBy(key, F.trunc(date, "quarter").alias("quarter")).agg(
+        F.collect_list(F.struct(date, *values)).alias("_days"))
+    packed = quarters.select(key, "quarter", *[F.col(f"_days.{c}").alias(f"_{c}") for c in (date, *values)])
+    joined = salted_join(many, packed, key, [owner], rows_per_salt).repartition(owner, "quarter")
+    days = joined.select("*", F.posexplode(f"_{date}").alias("_day", date))
+    return days.select(*many.columns, "quarter", date, *[F.get(f"_{c}", F.col("_day")).alias(c) for c in values])

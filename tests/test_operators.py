@@ -253,6 +253,20 @@ def test_salted_join_equals_plain_join(spark):
     assert salted == plain
 
 
+def test_sums_per_owner_and_day_are_dealt_by_owner_and_quarter(spark):
+    positions = spark.range(60).selectExpr("id % 7 AS portfolio_id", "id % 5 AS asset_id", "double(id) AS quantity")
+    filled = spark.range(400).selectExpr("id % 5 AS asset_id", "date_add(date'2024-01-01', int(id / 4)) AS date",
+                                         "IF(id % 9 = 0, NULL, double(id)) AS close", "id % 3 = 0 AS is_observed")
+    found = performance.portfolio_valuation(positions, filled)
+    plain = positions.join(filled, "asset_id").groupBy("portfolio_id", "date").agg(
+        F.coalesce(F.sum(F.col("quantity") * F.col("close")), F.lit(0.0)), F.max("is_observed").alias("seen")).filter("seen").drop("seen")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(portfolio_id" in line]
+    assert any(keys.split(", ")[1].startswith("quarter") for keys in shuffles)
+    assert not any(keys.split(", ")[1].startswith("date") for keys in shuffles)
+
+
 def test_recent_rows_path_equals_full_history(spark):
     series = {t: [100.0 + ((i * 104729 + k) % 53) for i in range(70)] for k, t in enumerate(["A", "B"])}
     bars = closes(spark, series)

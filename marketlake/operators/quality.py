@@ -16,15 +16,20 @@ def classify_rows(feed: DataFrame, assets: DataFrame) -> DataFrame:
 
     Buckets, in order: no_close (no close, dropped), quarantined (unparseable text), invalid
     (fails validation), unmapped (NULL ticker or no asset with that exact ticker), undated (no
-    date), loadable. ``_matches`` is the number of assets with the row's ticker (a load sends one
-    record per match). One scan, one small broadcast join with the asset tickers.
+    date), loadable. ``_asset_ids`` are the assets with the row's ticker, ``_matches`` their number (a
+    load sends one record per match). One scan and one join with the asset tickers: a broadcast where
+    they are few, else a shuffle.
     """
     trimmed = cleaning.trimmed_fields(feed).withColumns(
         {"_no_close": cleaning.close_missing(), "_bad": cleaning.any_unparseable()}
     )
     typed = cleaning.typed_bars(trimmed, keep=("_no_close", "_bad"), price_texts=True)
     bars = [F.col(c) for c in ("open", "high", "low", "close", "volume")]
-    matches = assets.groupBy("ticker").agg(F.count(F.lit(1)).alias("_matches"))
+    by_ticker = assets.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("_matches"), F.collect_list(F.col("asset_id").cast("long")).alias("_asset_ids"))
+    # A ticker may have a tenth of all rows. Spark splits its join over tasks, but not where one side comes
+    # straight from a grouping by the same key; dealing out the groups first makes it possible.
+    matches = by_ticker.hint("rebalance")
     with_valid = typed.withColumn("_valid", validation.is_valid_bar(*bars)).join(matches, "ticker", "left")
     bucket = (
         F.when(F.col("_no_close"), F.lit("no_close"))

@@ -42,7 +42,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, assets: Dat
     """Clean, validate and map one micro-batch, report its rejects, and merge it into the store."""
     rows, _ = ingest.stage_rows(spark, batch, assets)
     _report(ingest.rejected_rows(rows), batch_id, f"{report_dir}/rejects")
-    ingest.merge_loadable(spark, rows, assets, store_path)
+    ingest.merge_loadable(spark, rows, store_path)
 
 
 def start_incremental_load(spark: SparkSession, landing_dir: str, assets: DataFrame, store_path: str,

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import cleaning, holdings, income, integrity, performance, returns, validation
+from marketlake.operators import cleaning, holdings, income, integrity, performance, quality, returns, validation
 from marketlake.operators.series import over_bar_series, series_window
 
 T0 = dt.datetime(2024, 1, 2, 18, 0, tzinfo=dt.timezone.utc)
@@ -253,6 +253,27 @@ def test_salted_join_equals_plain_join(spark):
     assert salted == plain
 
 
+def test_a_ticker_with_most_rows_is_classified_by_several_tasks(spark):
+    bar = ("2024-01-02", "1", "2", "0.5", "1.5", "100")
+    landed = feed(spark, [(f"T{i}" if i % 4 == 0 else "KITE", *bar) for i in range(4000)]).repartition(8)
+    assets = spark.createDataFrame([(1, "KITE"), (2, "T0"), (3, "T0")], "asset_id long, ticker string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = quality.classify_rows(landed, assets)
+        found = {(r["ticker"], r["bucket"], tuple(sorted(r["_asset_ids"] or []))) for r in rows.collect()}
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {f for f in found if f[1] == "loadable"} == {("KITE", "loadable", (1,)), ("T0", "loadable", (2, 3))}
+    assert {f[1:] for f in found if f[0] not in ("KITE", "T0")} == {("unmapped", ())}
+
+
 def test_sums_per_owner_and_day_are_dealt_by_owner_and_quarter(spark):
     positions = spark.range(60).selectExpr("id % 7 AS portfolio_id", "id % 5 AS asset_id", "double(id) AS quantity")
     filled = spark.range(400).selectExpr("id % 5 AS asset_id", "date_add(date'2024-01-01', int(id / 4)) AS date",

@@ -135,3 +135,11 @@ def test_repartitioned_input_changes_nothing(spark, sf0001):
     b = spark_rows(returns.abnormal_price_moves(returns.price_outliers(valid.repartition(13, "line_no"),
                                                                         chunk_rows=50)))
     assert a == b
+
+
+def test_rows_are_shuffled_once_on_their_way_to_the_store(spark):
+    rows = _stored(spark, [(1, 2, 10.0, 0), (1, 2, 11.0, 1), (2, 2, 5.0, 2)])
+    ready = store.latest_arrivals(rows, by_part=True).sortWithinPartitions(*store.PARTS, *store.KEY)
+    plan = spark._jvm.PythonSQLUtils.explainString(ready._jdf.queryExecution(), "simple")
+    assert plan.count("Exchange ") == 1
+    assert sorted((r.asset_id, float(r.close)) for r in ready.collect()) == [(1, 11.0), (2, 5.0)]

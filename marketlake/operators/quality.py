@@ -21,9 +21,10 @@ def classify_rows(feed: DataFrame, assets: DataFrame) -> DataFrame:
     they are few, else a shuffle.
     """
     trimmed = cleaning.trimmed_fields(feed).withColumns(
-        {"_no_close": cleaning.close_missing(), "_bad": cleaning.any_unparseable()}
+        {"_no_close": cleaning.close_missing(), "_absent": cleaning.absent_fields()}
     )
-    typed = cleaning.typed_bars(trimmed, keep=("_no_close", "_bad"), price_texts=True)
+    typed = cleaning.typed_bars(trimmed, keep=("_no_close", "_absent"), price_texts=True)
+    typed = typed.withColumn("_bad", cleaning.any_unparsed("_absent")).drop("_absent")
     bars = [F.col(c) for c in ("open", "high", "low", "close", "volume")]
     by_ticker = assets.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("_matches"), F.collect_list(F.col("asset_id").cast("long")).alias("_asset_ids"))

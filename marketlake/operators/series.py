@@ -2,7 +2,7 @@
 
 A plain ``Window.partitionBy("ticker")`` sends a ticker's whole history to one task. The platform's
 benchmark ticker alone is a tenth of all landed rows, and any ticker may grow to a third, so the
-series are cut into fixed-size chunks instead:
+series with more than ``chunk_rows`` rows are cut into chunks of that size instead:
 
 1. Rows are grouped into buckets of (ticker, bar date, arrival day) and ranked inside them. The bucket order matches the
    series order (date, NULL dates last, then arrival time), and a bucket holds one day's
@@ -15,6 +15,9 @@ series are cut into fixed-size chunks instead:
    window computed per (ticker, chunk) sees the same preceding rows as one computed per ticker.
 5. Context copies are dropped after the window functions run.
 
+All shorter series, which are most, are windowed whole: their rows are shuffled once, and none of the steps
+above is needed. Only the number of rows per series is counted before.
+
 Every step is a built-in aggregate, join or window, so the work is spread over the cluster and
 the result is exactly that of the unchunked window.
 """
@@ -31,14 +34,16 @@ from marketlake.functions import utc_date
 
 DEFAULT_CHUNK_ROWS = 20_000
 
-_BUCKET = ["_k_null", "_k", "_d_null", "_d", "_rday"]
-_SERIES = ["_k_null", "_k"]
+# The series' name comes first, as sorting is fastest where the first column tells most rows apart.
+_SERIES = ["_k", "_k_null"]
+_BUCKET = [*_SERIES, "_d_null", "_d", "_rday"]
+_ARRIVAL = ["received_at", "source_file", "line_no"]
 _HELPERS = _BUCKET + ["_pos", "_chunk", "_home", "_off", "_cnt", "_from"]
 
 
 def series_window() -> Window:
     """The window that the compute callback of ``over_bar_series`` must use."""
-    return Window.partitionBy(*_SERIES, "_chunk").orderBy("_pos")
+    return Window.partitionBy(*_SERIES, "_chunk").orderBy("_d_null", "_d", *_ARRIVAL, "_pos")
 
 
 def over_bar_series(
@@ -70,7 +75,7 @@ def over_bar_series(
         utc_date(F.col("received_at")).alias("_rday"),
     )
 
-    within = Window.partitionBy(*_BUCKET).orderBy("received_at", "source_file", "line_no")
+    within = Window.partitionBy(*_BUCKET).orderBy(*_ARRIVAL)
     running = Window.partitionBy(*_SERIES).orderBy("_d_null", "_d", "_rday")
 
     def with_offsets(counts: DataFrame) -> DataFrame:
@@ -79,7 +84,14 @@ def over_bar_series(
             F.coalesce(F.sum("_cnt").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         )
 
+    short = None
     if from_date is None:
+        # At most one series in ``chunk_rows`` rows is long, so their names are few.
+        long = F.broadcast(keyed.groupBy(*_SERIES).agg(F.count(F.lit(1)).alias("_cnt")).filter(
+            F.col("_cnt") > chunk_rows).select(*_SERIES))
+        whole = {c: F.lit(0).cast("long") for c in ("_pos", "_from", "_home", "_chunk")}
+        short = keyed.join(long, _SERIES, "left_anti").withColumns(whole)
+        keyed = keyed.join(long, _SERIES, "left_semi")
         # Rank rows inside their bucket first; the bucket counts are then read off the same
         # shuffled rows, so Spark reuses that exchange and the input is scanned and parsed once.
         ranked = keyed.withColumn("_rn", F.row_number().over(within) - 1)
@@ -109,6 +121,8 @@ def over_bar_series(
     chunked = positioned.withColumn("_home", home).withColumn(
         "_chunk", F.explode(F.sequence(home, F.floor((F.col("_pos") + lookback) / chunk_rows)))
     )
+    if short is not None:
+        chunked = short.unionByName(chunked.select(*short.columns))
     result = compute(chunked)
     return result.filter((F.col("_chunk") == F.col("_home")) & (F.col("_pos") >= F.col("_from"))).drop(
         *_HELPERS

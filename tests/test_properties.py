@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import cleaning, holdings, performance, store, validation
+from marketlake.operators import cleaning, holdings, performance, returns, store, validation
 from marketlake.plans import ingest, portfolio, prices
 from marketlake.sources import Tables
 from tests.helpers import spark_rows
@@ -143,3 +143,12 @@ def test_rows_are_shuffled_once_on_their_way_to_the_store(spark):
     plan = spark._jvm.PythonSQLUtils.explainString(ready._jdf.queryExecution(), "simple")
     assert plan.count("Exchange ") == 1
     assert sorted((r.asset_id, float(r.close)) for r in ready.collect()) == [(1, 11.0), (2, 5.0)]
+
+
+def test_series_that_fit_in_one_chunk_need_no_positions(spark):
+    bars = spark.sql("""SELECT 'f' AS source_file, id AS line_no, TIMESTAMP '2024-02-01' AS received_at, concat('T', id % 3) AS ticker,
+        TIMESTAMP_NTZ '2024-01-01' + make_interval(0, 0, 0, CAST(id AS INT)) AS date, 1.0D + id AS close FROM range(30)""")
+    found = returns.daily_returns(bars)
+    assert sorted(found.collect()) == sorted(returns.daily_returns(bars, chunk_rows=4).collect())
+    final_plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("Window [") == 1

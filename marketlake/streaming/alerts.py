@@ -83,6 +83,7 @@ def _add_history(valid: DataFrame, state_dir: str) -> None:
 
 def _replace_alerts(spark: SparkSession, series: DataFrame, counts: DataFrame, touched: list[int], state_dir: str,
                     buckets: int) -> None:
+    series = F.broadcast(series)  # a short row per ticker, so that the history stays where it is read
     in_reach = F.col("ticker").eqNullSafe(F.col("series")) & (F.col("bar_month") >= F.col("read_from"))
     months = [r[0] for r in counts.join(series, in_reach).select("bar_month").distinct().collect()]
     history = spark.read.parquet(f"{state_dir}/history").filter(F.col("bar_month").isin(months))
